@@ -20,7 +20,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 def qualified(name: str, database: str = "default", catalog: str = "spark_catalog") -> str:
     """``catalog.database.name`` with each part validated and quoted."""
-    parts = name.split(".")
+    parts = name.replace("`", "").split(".")
     if len(parts) == 1:
         parts = [catalog, database, parts[0]]
     elif len(parts) == 2:
