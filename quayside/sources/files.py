@@ -42,9 +42,9 @@ def read_dataset(
     elif fmt == "json":
         if schema is None:
             raise ValueError("JSON sources need a declared schema; nothing is inferred")
-        reader = reader.option("timestampNTZFormat", dialect.timestamp_format).option(
-            "timestampFormat", dialect.timestamp_format
-        ).option("dateFormat", dialect.date_format)
+        # Timestamps use Spark's ISO-8601 parser, which keeps up to six
+        # fraction digits with either 'T' or a space before the time.
+        reader = reader.option("dateFormat", dialect.date_format)
     if options:
         reader = reader.options(**options)
     return reader.format(fmt).load(path)

@@ -26,9 +26,16 @@ def shared_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise WorkspaceError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise WorkspaceError(
+                "spark.checkpoint.dir is not set; jobs that write need a folder shared by the cluster"
+            )
+        # Local mode runs on one machine, so a local folder is shared by every task.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
