@@ -211,3 +211,37 @@ def _unprefix_month_folders(spark: SparkSession, root: str) -> list[str]:
             fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(hroot, month))
             months.append(month)
     return sorted(months)
+
+
+# DuckDB statements of what the jobs above return, for tests against an independent engine.
+PREMIUM_ENTRIES_ORACLE = "SELECT * FROM premium_entries"
+STAFF_ORACLE = "SELECT * FROM staff"
+CHANNELS_ORACLE = "SELECT * FROM channels"
+STAFF_INSERT_OVERWRITE_ORACLE = "SELECT * FROM staff WHERE left_on IS NULL"
+STAFF_SAVE_MODES_ORACLE = """
+WITH n AS (SELECT count(*) AS n FROM staff)
+SELECT step, mode, failed, k * n AS rows_after FROM (VALUES (1, 'overwrite', false, 1), (2, 'append', false, 2), (3, 'ignore', false, 2),
+                      (4, 'Overwrite', false, 1), (5, 'error', true, 1)) AS t(step, mode, failed, k)
+CROSS JOIN n
+"""
+SQL_FILE_CHANNEL_REPORT_ORACLE = """
+SELECT channel_code, count(*) AS entries, sum(amount) AS amount_sum FROM premium_entries
+GROUP BY channel_code HAVING count(*) >= 100
+"""
+SOURCE_SQL_NARROW_ORACLE = """
+SELECT entry_id, policy_no, amount, booked_at FROM premium_entries
+WHERE channel_code = 'HQ0001' AND booked_at >= TIMESTAMP '2024-02-01 00:00:00' AND booked_at < TIMESTAMP '2024-03-01 00:00:00'
+"""
+CHANNEL_CHILD_STATS_ORACLE = """
+SELECT c.channel_code, count(e.entry_id) AS entries, sum(e.amount) AS amount_sum, max(e.booked_at) AS last_booked_at
+FROM channels c LEFT JOIN premium_entries e ON e.channel_code = c.channel_code
+GROUP BY c.channel_id, c.channel_code
+"""
+CHANNEL_KEY_VIEWS_ORACLE = """
+SELECT channel_code, count(*) AS rows FROM premium_entries GROUP BY channel_code
+ORDER BY rows DESC, channel_code LIMIT 5
+"""
+CHANNEL_MONTHLY_STATEMENTS_ORACLE = """
+SELECT strftime(booked_at, '%Y%m') AS month, channel_code, count(*) AS entries, sum(amount) AS amount_sum
+FROM premium_entries WHERE status = 'posted' GROUP BY 1, 2
+"""
