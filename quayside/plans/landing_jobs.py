@@ -23,7 +23,7 @@ from quayside.sources.landing import (
     typed_landing,
     with_biz_date,
 )
-from quayside.workspace import Workspace
+from quayside.workspace import Workspace, path_exists
 
 # Declared types of a typed landing row.
 TYPED_LANDING_SCHEMA = (
@@ -84,27 +84,43 @@ def landing_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _validate(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Write valid typed rows and the quarantine folder beside them; return both paths."""
-    ws = Workspace(spark, "validated-load")
+def validate_landing(spark: SparkSession, data_dir: str, out: str) -> tuple[str, str]:
+    """Check every line once and write valid and rejected lines side by side.
+
+    One scan and one write: rows go to ``out/outcome=valid/`` (typed fields)
+    or ``out/outcome=rejected/`` (file, raw line and the first broken rule),
+    so the quarantine folder sits beside the typed output.  Bad lines never
+    fail the job.  Returns the valid and quarantine folder paths.
+    """
     checked = line_checks(read_landing_lines(spark, data_dir))
-    valid = checked.filter(F.col("reason").isNull()).select(*LANDING_FIELDS)
-    rejected = checked.filter(F.col("reason").isNotNull()).select("file_path", "line", "reason")
-    valid_path = write_dataset(valid, ws.path("typed"), "parquet")
-    quarantine_path = write_dataset(rejected, ws.path("quarantine"), "parquet")
-    return valid_path, quarantine_path
+    ok = F.col("reason").isNull()
+    split = checked.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in LANDING_FIELDS],
+        *[F.when(~ok, F.col(c)).alias(c) for c in ("file_path", "line", "reason")],
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    write_dataset(split, out, "parquet", partition_by=["outcome"])
+    return f"{out}/outcome=valid", f"{out}/outcome=rejected"
+
+
+def _read_outcome(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def landing_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only valid records, typed, as Parquet; invalid lines go to quarantine."""
-    valid_path, _ = _validate(spark, data_dir)
-    return spark.read.parquet(valid_path)
+    ws = Workspace(spark, "validated-load")
+    valid, _ = validate_landing(spark, data_dir, ws.path("checked"))
+    return _read_outcome(spark, valid, TYPED_LANDING_SCHEMA, LANDING_FIELDS)
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with its file and the first rule it breaks."""
-    _, quarantine_path = _validate(spark, data_dir)
-    return spark.read.parquet(quarantine_path)
+    ws = Workspace(spark, "validated-load")
+    _, rejected = validate_landing(spark, data_dir, ws.path("checked"))
+    return _read_outcome(spark, rejected, "file_path STRING, line STRING, reason STRING", ["file_path", "line", "reason"])
 
 
 def daily_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:

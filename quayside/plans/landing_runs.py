@@ -24,7 +24,7 @@ from quayside.sources.landing import (
     read_landing_lines,
     typed_landing,
 )
-from quayside.workspace import Workspace
+from quayside.workspace import Workspace, path_exists
 
 # Landing folder of one business date; ${date} is substituted from the run parameters.
 LANDING_FOLDER_TEMPLATE = "/landing/premium/${date}/"
@@ -48,26 +48,54 @@ def substitute(template: str, params: Mapping[str, Any]) -> str:
     return re.sub(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}", sub, template)
 
 
-def load_landing_date(spark: SparkSession, data_dir: str, out: str, params: Mapping[str, Any]) -> DataFrame:
-    """Load the date's landing folder into partition ``biz_date=<date>`` of ``out``.
+def _date_folder_lines(spark: SparkSession, data_dir: str, dates: list[str]) -> DataFrame:
+    """Lines of the files the listing dates to ``dates``, read from the dates' folders.
 
-    The date is checked before anything is read or written.  Only the files
-    the listing dates to ``date`` inside the substituted folder are read, and
-    dynamic partition overwrite replaces that one partition.
+    Each date's folder prefix is pushed into the Parquet scan as a
+    ``StartsWith`` filter, so row groups of other folders are skipped; the
+    listing then keeps exactly the files it dates to those dates.
     """
-    require(params, "date")
-    date = check_yyyymmdd(params["date"])
-    folder = substitute(LANDING_FOLDER_TEMPLATE, params)
+    folders = [substitute(LANDING_FOLDER_TEMPLATE, {"date": d}) for d in dates]
+    in_folder = F.lit(False)
+    for folder in folders:
+        in_folder = in_folder | F.col("file_path").startswith(folder)
     files = (
         read_landing_files(spark, data_dir)
-        .filter((F.col("biz_date") == F.lit(date)) & F.col("file_path").startswith(folder))
+        .filter(F.col("biz_date").isin(dates) & in_folder)
         .select("file_path", "biz_date")
     )
-    lines = read_landing_lines(spark, data_dir).join(files, "file_path", "left_semi")
-    rows = typed_landing(lines).withColumn("biz_date", F.lit(date))
+    lines = read_landing_lines(spark, data_dir).filter(in_folder)
+    return lines.join(files, "file_path")
+
+
+def load_landing_dates(spark: SparkSession, data_dir: str, out: str, dates: list[str]) -> None:
+    """Load the dates' landing folders into their ``biz_date`` partitions of ``out``.
+
+    Dynamic partition overwrite replaces exactly the partitions of the dates
+    loaded, so loading a date again replaces it instead of duplicating it.
+    Every date is checked before anything is read or written.
+    """
+    checked = [check_yyyymmdd(d) for d in dates]
+    if not checked:
+        return
+    rows = typed_landing(_date_folder_lines(spark, data_dir, checked), keep=("biz_date",))
     write_dataset(
         rows.select(*LANDING_FIELDS, "biz_date"), out, "parquet", mode="overwrite", partition_by=["biz_date"], dynamic_partitions=True
     )
+
+
+def load_landing_date(spark: SparkSession, data_dir: str, out: str, params: Mapping[str, Any]) -> DataFrame:
+    """Load the date named by the ``date`` parameter into partition ``biz_date=<date>`` of ``out``.
+
+    A missing, empty or impossible date is an error raised before anything
+    is read or written.
+    """
+    require(params, "date")
+    date = check_yyyymmdd(params["date"])
+    load_landing_dates(spark, data_dir, out, [date])
+    partition = substitute(PARTITION_TEMPLATE, {"date": date})
+    if not path_exists(spark, f"{out}/{partition}"):
+        return spark.createDataFrame([], TYPED_WITH_DATE_SCHEMA)
     return spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(out).filter(F.col("biz_date") == F.lit(date))
 
 
@@ -92,16 +120,20 @@ def dates_with_lines(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, out: str, dates: list[str], stop_after: int | None = None
+    spark: SparkSession, data_dir: str, out: str, dates: list[str], stop_after: int | None = None, batch: int | None = None
 ) -> list[str]:
-    """Load ``dates`` in order into ``out``; stop after ``stop_after`` loads if given."""
-    done = []
-    for date in dates:
-        if stop_after is not None and len(done) >= stop_after:
-            break
-        load_landing_date(spark, data_dir, out, {"date": date})
-        done.append(date)
-    return done
+    """Load ``dates`` in ascending order into ``out``, ``batch`` dates per Spark job.
+
+    By default all dates go in one job: every date's partition is replaced
+    by dynamic overwrite, so the outcome equals loading them one by one.
+    ``stop_after`` stops after that many dates, as an interrupted run would.
+    Returns the dates loaded.
+    """
+    todo = sorted(dates)[: stop_after if stop_after is not None else len(dates)]
+    step = batch or max(len(todo), 1)
+    for i in range(0, len(todo), step):
+        load_landing_dates(spark, data_dir, out, todo[i : i + step])
+    return todo
 
 
 def dated_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +154,10 @@ def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, "append")
     out = ws.path("appended")
-    files = read_landing_files(spark, data_dir).select("file_path", "biz_date")
-    lines = read_landing_lines(spark, data_dir)
     report = []
     for date in dates_with_lines(spark, data_dir):
-        batch_files = files.filter(F.col("biz_date") == F.lit(date))
-        batch = typed_landing(lines.join(batch_files, "file_path", "left_semi"))
-        write_dataset(batch, out, "parquet", mode="append")
+        batch = typed_landing(_date_folder_lines(spark, data_dir, [date]))
+        write_dataset(batch.select(*LANDING_FIELDS), out, "parquet", mode="append")
         n = spark.read.parquet(out).count()
         write_dataset(spark.createDataFrame([(n,)], "rows BIGINT"), ws.path(f"counts/{date}"), "csv")
         report.append((date, n))

@@ -103,6 +103,7 @@ def field_count(line: Column, dialect: Dialect = PIPE) -> Column:
     """
     q = dialect.quote
     quoted = f"{q}(?:[^{q}]++|{q}{q})*+{q}"
-    stripped = F.regexp_replace(line, quoted, "")
+    # Only lines holding a quote character pay for the regular expression.
+    stripped = F.when(F.instr(line, q) > 0, F.regexp_replace(line, quoted, "")).otherwise(line)
     sep_char = dialect.sep
     return (F.length(stripped) - F.length(F.replace(stripped, F.lit(sep_char), F.lit(""))) + 1).cast("int")
