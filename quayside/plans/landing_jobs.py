@@ -59,10 +59,13 @@ def landing_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "key-fanout")
     landing_view = ws.view("landing")
     keys_view = ws.view("landing_keys")
+    # Land the parsed text once; the view, key listing and child counts then
+    # read only the key column of the landed Parquet instead of re-parsing text.
+    landed = write_dataset(landing_rows(read_landing_lines(spark, data_dir)), ws.path("landed"), "parquet")
     steps = [
         Step(
             "land",
-            source=lambda s: landing_rows(read_landing_lines(s, data_dir)),
+            source=lambda s: s.read.parquet(landed),
             view=landing_view,
             process=f"SELECT DISTINCT channel_code FROM {landing_view}",
             result_view=keys_view,
@@ -228,13 +231,16 @@ def channel_codes_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_codes_except_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing codes classified as also in the ledger ('both') or 'landing_only'."""
-    landing = typed_rows(spark, data_dir).select("channel_code").filter(F.col("channel_code").isNotNull()).distinct()
-    ledger = table(spark, data_dir, "premium_entries").select("channel_code").distinct().withColumn("in_ledger", F.lit(True))
-    joined = landing.join(ledger, "channel_code", "left")
-    return joined.select(
-        "channel_code", F.when(F.col("in_ledger"), F.lit("both")).otherwise(F.lit("landing_only")).alias("relation")
-    )
+    """Landing codes classified as also in the ledger ('both') or 'landing_only'.
+
+    ``intersect`` and ``subtract`` are set operations: each plans as a
+    distinct plus a semi or anti join on the code.
+    """
+    landing = typed_rows(spark, data_dir).select("channel_code").filter(F.col("channel_code").isNotNull())
+    ledger = table(spark, data_dir, "premium_entries").select("channel_code")
+    both = landing.intersect(ledger).withColumn("relation", F.lit("both"))
+    only = landing.subtract(ledger).withColumn("relation", F.lit("landing_only"))
+    return both.unionByName(only)
 
 
 def landing_vs_ledger_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

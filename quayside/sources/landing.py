@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.typing import lenient_decimal, strict_timestamp
+from quayside.operators.columns import ColumnSpec, required_reason
 from quayside.sources.delimited import PIPE, field_count, parse_lines
 
 # The declared landing record layout, in file order.
@@ -24,6 +24,16 @@ LANDING_FIELDS = ["channel_code", "record_no", "amount", "event_time", "empno",
 LANDING_SCHEMA = ", ".join(f"{name} STRING" for name in LANDING_FIELDS)
 # Pattern of event_time in the extract.
 EVENT_TIME_PATTERN = "yyyyMMddHHmmss"
+# Declared typing of each field; fields that must be present are not nullable.
+LANDING_SPECS = [
+    ColumnSpec("channel_code", nullable=False),
+    ColumnSpec("record_no", nullable=False),
+    ColumnSpec("amount", dtype="decimal(18,2)"),
+    ColumnSpec("event_time", dtype="timestamp", fmt=EVENT_TIME_PATTERN, nullable=False),
+    ColumnSpec("empno"),
+    ColumnSpec("product_code"),
+    ColumnSpec("remark"),
+]
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +67,12 @@ def landing_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def type_landing(rows: DataFrame) -> DataFrame:
-    """Type parsed landing rows: DECIMAL(18,2) amount, TIMESTAMP event_time.
+    """Type parsed landing rows by :data:`LANDING_SPECS`.
 
-    A bad value becomes NULL; no row is dropped or fails.
+    amount becomes DECIMAL(18,2) and event_time a TIMESTAMP; a bad value
+    becomes NULL and no row is dropped or fails.  Other columns pass through.
     """
-    typed = {
-        "amount": lenient_decimal(F.col("amount"), 18, 2),
-        "event_time": strict_timestamp(F.col("event_time"), EVENT_TIME_PATTERN),
-    }
+    typed = {s.out: s.expr() for s in LANDING_SPECS if s.dtype != "string"}
     return rows.withColumns(typed)
 
 
@@ -98,10 +106,5 @@ def line_checks(lines: DataFrame) -> DataFrame:
     )
     rows = base.select(*cols, "line", "fields", *[F.col(f"r.{n}").alias(n) for n in LANDING_FIELDS])
     typed = type_landing(rows)
-    reason = (
-        F.when(F.col("fields") != len(LANDING_FIELDS), F.lit("field_count"))
-        .when(F.col("channel_code").isNull(), F.lit("channel_code"))
-        .when(F.col("record_no").isNull(), F.lit("record_no"))
-        .when(F.col("event_time").isNull(), F.lit("event_time"))
-    )
+    reason = F.when(F.col("fields") != len(LANDING_FIELDS), F.lit("field_count")).otherwise(required_reason(LANDING_SPECS))
     return typed.withColumn("reason", reason)
