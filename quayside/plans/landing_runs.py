@@ -24,7 +24,7 @@ from quayside.sources.landing import (
     read_landing_lines,
     typed_landing,
 )
-from quayside.workspace import Workspace, path_exists
+from quayside.workspace import Workspace, path_exists, write_small_text
 
 # Landing folder of one business date; ${date} is substituted from the run parameters.
 LANDING_FOLDER_TEMPLATE = "/landing/premium/${date}/"
@@ -49,22 +49,24 @@ def substitute(template: str, params: Mapping[str, Any]) -> str:
 
 
 def _date_folder_lines(spark: SparkSession, data_dir: str, dates: list[str]) -> DataFrame:
-    """Lines of the files the listing dates to ``dates``, read from the dates' folders.
+    """Lines of the files the listing dates to ``dates`` inside each date's folder.
 
-    Each date's folder prefix is pushed into the Parquet scan as a
-    ``StartsWith`` filter, so row groups of other folders are skipped; the
-    listing then keeps exactly the files it dates to those dates.
+    The listing keeps the files of those dates that sit in their date's
+    folder; lines are matched to them with a join on the file path (the
+    listing side is small).  For a single date the folder prefix is also
+    pushed into the Parquet scan as a ``StartsWith`` filter, so row groups of
+    other folders are skipped.
     """
-    folders = [substitute(LANDING_FOLDER_TEMPLATE, {"date": d}) for d in dates]
-    in_folder = F.lit(False)
-    for folder in folders:
-        in_folder = in_folder | F.col("file_path").startswith(folder)
+    prefix, _, suffix = LANDING_FOLDER_TEMPLATE.partition("${date}")
+    folder = F.concat(F.lit(prefix), F.col("biz_date"), F.lit(suffix))
     files = (
         read_landing_files(spark, data_dir)
-        .filter(F.col("biz_date").isin(dates) & in_folder)
+        .filter(F.col("biz_date").isin(dates) & F.col("file_path").startswith(folder))
         .select("file_path", "biz_date")
     )
-    lines = read_landing_lines(spark, data_dir).filter(in_folder)
+    lines = read_landing_lines(spark, data_dir)
+    if len(dates) == 1:
+        lines = lines.filter(F.col("file_path").startswith(substitute(LANDING_FOLDER_TEMPLATE, {"date": dates[0]})))
     return lines.join(files, "file_path")
 
 
@@ -149,17 +151,23 @@ def dated_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each business date's batch in date order; dataset rows after each append.
 
-    After every append the dataset's row count is taken and written as a
-    one-line pipe text file beside it.
+    The extract is parsed and typed once into a staging folder partitioned by
+    business date; each append then reads only its date's partition, so the
+    loop over dates never re-scans the whole landing zone.  After every
+    append the dataset's row count is taken and written as a one-line pipe
+    text file beside it.
     """
     ws = Workspace(spark, "append")
     out = ws.path("appended")
+    staged = ws.path("batches")
+    dates = dates_with_lines(spark, data_dir)
+    load_landing_dates(spark, data_dir, staged, dates)
     report = []
-    for date in dates_with_lines(spark, data_dir):
-        batch = typed_landing(_date_folder_lines(spark, data_dir, [date]))
+    for date in dates:
+        batch = spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(f"{staged}/{substitute(PARTITION_TEMPLATE, {'date': date})}")
         write_dataset(batch.select(*LANDING_FIELDS), out, "parquet", mode="append")
         n = spark.read.parquet(out).count()
-        write_dataset(spark.createDataFrame([(n,)], "rows BIGINT"), ws.path(f"counts/{date}"), "csv")
+        write_small_text(spark, ws.path(f"counts/{date}.txt"), f"{n}\n")
         report.append((date, n))
     return spark.createDataFrame(report, "biz_date STRING, rows_after BIGINT")
 

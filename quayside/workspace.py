@@ -64,6 +64,21 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file (a count, a marker) straight to the file system.
+
+    For a few bytes a Spark job costs more than the write; use this only
+    for values the driver already holds.
+    """
+    fs, hpath = _hadoop_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return path
+
+
 class Workspace:
     """A run's own folder; tracks and may remove only what it created."""
 
