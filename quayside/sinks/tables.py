@@ -41,11 +41,15 @@ def ddl_columns(schema: StructType, exclude: tuple[str, ...] = ()) -> str:
     return ", ".join(cols)
 
 
+def _sql_string(value: str) -> str:
+    """A single-quoted SQL string literal with backslashes and quotes escaped."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _options_sql(options: dict[str, str]) -> str:
     if not options:
         return ""
-    body = ", ".join(f"'{k}' '{str(v).replace(chr(92), chr(92) * 2).replace(chr(39), chr(92) + chr(39))}'" for k, v in options.items())
-    return f" OPTIONS ({body})"
+    return " OPTIONS (" + ", ".join(f"{_sql_string(k)} {_sql_string(str(v))}" for k, v in options.items()) + ")"
 
 
 def publish_external_table(
@@ -76,7 +80,7 @@ def publish_external_table(
     sql = f"CREATE TABLE {name} ({all_cols}) USING {source}{_options_sql(options)}"
     if parts:
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
-    sql += " LOCATION '" + location.replace("'", "\\'") + "'"
+    sql += " LOCATION " + _sql_string(location)
     spark.sql(sql)
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -87,7 +91,7 @@ def create_table(spark: SparkSession, table: str, schema: StructType, location:
     """Create an empty table with ``schema`` stored at ``location``."""
     name = qualified(table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} LOCATION {_sql_string(location)}")
     return name
 
 

@@ -18,6 +18,7 @@ from quayside.plans import landing_reference_sql as lref
 from quayside.plans import landing_runs as runs
 from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
+from quayside.plans import monitoring as mon
 
 JOBS = [
     (lj.landing_text_read, lref.LANDING_TEXT_READ_ORACLE),
@@ -77,6 +78,9 @@ JOBS = [
     (io.channel_child_stats, io.CHANNEL_CHILD_STATS_ORACLE),
     (io.channel_key_views, io.CHANNEL_KEY_VIEWS_ORACLE),
     (io.channel_monthly_statements, io.CHANNEL_MONTHLY_STATEMENTS_ORACLE),
+    (mon.file_arrival_report, mon.FILE_ARRIVAL_REPORT_ORACLE),
+    (mon.entries_outside_employment, mon.ENTRIES_OUTSIDE_EMPLOYMENT_ORACLE),
+    (mon.channel_hierarchy_totals, mon.CHANNEL_HIERARCHY_TOTALS_ORACLE),
 ]
 
 TABLES = ["landing_lines", "landing_files", "channels", "staff", "premium_entries", "run_params"]
