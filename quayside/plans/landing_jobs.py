@@ -233,11 +233,12 @@ def channel_codes_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_codes_except_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing codes classified as also in the ledger ('both') or 'landing_only'.
 
-    ``intersect`` and ``subtract`` are set operations: each plans as a
-    distinct plus a semi or anti join on the code.
+    Both sides are reduced to distinct codes first (map-side partial
+    aggregation, so a hot channel never reaches the join as many rows); the
+    ``intersect`` and ``subtract`` set operations then join one row per code.
     """
-    landing = typed_rows(spark, data_dir).select("channel_code").filter(F.col("channel_code").isNotNull())
-    ledger = table(spark, data_dir, "premium_entries").select("channel_code")
+    landing = typed_rows(spark, data_dir).select("channel_code").filter(F.col("channel_code").isNotNull()).distinct()
+    ledger = table(spark, data_dir, "premium_entries").select("channel_code").distinct()
     both = landing.intersect(ledger).withColumn("relation", F.lit("both"))
     only = landing.subtract(ledger).withColumn("relation", F.lit("landing_only"))
     return both.unionByName(only)
