@@ -139,10 +139,7 @@ def export_single_file(
     if delete_source:
         if ws is None:
             raise DatasetError("delete_source needs the workspace that created the source")
-        src_count = spark.read.text(src).count()
-        out_count = spark.read.text(files[0]).count()
-        if src_count != out_count:
-            raise DatasetError(f"line count mismatch: {src_count} != {out_count}")
+        reconcile(spark.read.text(src), spark.read.text(files[0]))
         ws.remove(src)
     return files[0]
 

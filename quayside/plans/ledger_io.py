@@ -16,7 +16,7 @@ from quayside.sinks.files import SinkError, write_by_key, write_dataset
 from quayside.sinks.tables import create_table, insert_into, publish_external_table
 from quayside.sources.delimited import PIPE
 from quayside.sources.files import narrow, read_dataset
-from quayside.workspace import Workspace, list_data_files
+from quayside.workspace import Workspace
 
 # Declared schemas of the stored tables, for readers that must not infer.
 PREMIUM_ENTRIES_SCHEMA = (
@@ -157,10 +157,10 @@ def channel_key_views(spark: SparkSession, data_dir: str, top: int = 5) -> DataF
     )
     keys = [r["channel_code"] for r in top_keys.collect()]
     views = views_by_key(ledger, "channel_code", keys, prefix=f"ledger_{ws.tag}")
-    parts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).alias("channel_code"), "rows") for k, name in views.items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    result = spark.createDataFrame([], "channel_code STRING, rows BIGINT")
+    for k, name in views.items():
+        seen = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).cast("string").alias("channel_code"), "rows")
+        result = result.unionByName(seen)
     return result
 
 

@@ -9,7 +9,6 @@ the same result, used to test it against an independent engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators.pipeline import sql_step
 from quayside.plans.tables import register, table

@@ -67,3 +67,19 @@ def test_pipe_and_comma_round_trip(spark, rows):
 
 def test_landing_schema_has_seven_string_fields():
     assert LANDING_SCHEMA.count("STRING") == 7
+
+
+def test_header_written_once_per_file(spark, scratch):
+    import glob
+
+    from quayside.sinks.files import write_dataset
+
+    df = spark.createDataFrame([(str(i), f"v,{i}") for i in range(50)], "k STRING, v STRING").repartition(3)
+    out = write_dataset(df, f"{scratch}/hdr", "csv", dialect=CSV_WITH_HEADER)
+    parts = glob.glob(f"{out}/part-*")
+    assert parts
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "k,v" and lines.count("k,v") == 1
+    assert read_delimited(spark, out, "k STRING, v STRING", CSV_WITH_HEADER).count() == 50
