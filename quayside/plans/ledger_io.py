@@ -164,27 +164,32 @@ def channel_key_views(spark: SparkSession, data_dir: str, top: int = 5) -> DataF
     return result
 
 
-def channel_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pipe-text statement file per channel and booking month of posted entries.
+def write_monthly_statements(spark: SparkSession, ledger: DataFrame, out: str) -> list[str]:
+    """Write one pipe-text statement per (booking month, channel) of ``ledger``.
 
     Files sit under ``<yyyyMM>/channel_code=<escaped>/`` with lines in booking
-    order.  One file per key means one writer task per key; rows are
-    clustered by key so every key's lines are written by exactly one task,
-    and sorted within the task by key, booking time and entry id.
+    order.  One file per key means one writer task per key: rows are
+    clustered by key, so every key's lines are written by exactly one task,
+    sorted within it by key, booking time and entry id.  Returns the months.
     """
-    ws = Workspace(spark, "statements")
-    posted = table(spark, data_dir, "premium_entries").filter(F.col("status") == "posted")
-    rows = posted.withColumn("month", F.date_format("booked_at", "yyyyMM"))
+    rows = ledger.withColumn("month", F.date_format("booked_at", "yyyyMM"))
     clustered = rows.repartition("month", "channel_code").sortWithinPartitions("month", "channel_code", "booked_at", "entry_id")
-    staged = ws.path("statements")
     clustered.select(*[c for c in PREMIUM_COLUMNS if c != "channel_code"], "month", "channel_code").write.partitionBy(
         "month", "channel_code"
-    ).options(**PIPE.write_options()).csv(staged)
-    months = _unprefix_month_folders(spark, staged)
+    ).options(**PIPE.write_options()).csv(out)
+    return _unprefix_month_folders(spark, out)
+
+
+def channel_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files of posted entries per channel and month, summarised per file."""
+    ws = Workspace(spark, "statements")
+    posted = table(spark, data_dir, "premium_entries").filter(F.col("status") == "posted")
+    staged = ws.path("statements")
+    months = write_monthly_statements(spark, posted, staged)
     line_schema = ", ".join(c for c in PREMIUM_ENTRIES_SCHEMA.split(", ") if not c.startswith("channel_code"))
     per_month = [
         read_dataset(spark, f"{staged}/{m}", "csv", schema=f"{line_schema}, channel_code STRING", dialect=PIPE).select(
-            F.lit(m).alias("month"), "channel_code", "amount", F.col("_metadata.file_path").alias("file")
+            F.lit(m).alias("month"), "channel_code", "amount"
         )
         for m in months
     ]
