@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("data_dir")
     ap.add_argument("--out")
     ap.add_argument("--format", default="parquet")
-    ap.add_argument("--mode", default="overwrite")
+    ap.add_argument("--mode", default="error")
     ap.add_argument("--param", action="append", default=[])
     args = ap.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from quayside.plans import landing_jobs as lj
-from quayside.plans import landing_reference_sql as lref
+from quayside.plans import landing_duckdb_sql as lref
 from quayside.plans import landing_runs as runs
 from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
