@@ -140,7 +140,7 @@ def landing_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "dedup-load")
     rows = typed_rows_with_date(spark, data_dir).select("biz_date", *LANDING_FIELDS).dropDuplicates()
     out = ws.path("dedup")
-    write_dataset(rows, out, "parquet", partition_by=["biz_date"])
+    write_dataset(rows, out, "parquet", partition_by=["biz_date"], balance=True)
     back = spark.read.schema(f"{TYPED_LANDING_SCHEMA}, biz_date STRING").parquet(out)
     return back.select("biz_date", *LANDING_FIELDS)
 

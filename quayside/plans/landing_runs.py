@@ -82,7 +82,13 @@ def load_landing_dates(spark: SparkSession, data_dir: str, out: str, dates: list
         return
     rows = typed_landing(_date_folder_lines(spark, data_dir, checked), keep=("biz_date",))
     write_dataset(
-        rows.select(*LANDING_FIELDS, "biz_date"), out, "parquet", mode="overwrite", partition_by=["biz_date"], dynamic_partitions=True
+        rows.select(*LANDING_FIELDS, "biz_date"),
+        out,
+        "parquet",
+        mode="overwrite",
+        partition_by=["biz_date"],
+        dynamic_partitions=True,
+        balance=len(checked) > 1,
     )
 
 

@@ -60,16 +60,25 @@ def write_dataset(
     partition_by: list[str] | None = None,
     dialect: Dialect = PIPE,
     dynamic_partitions: bool = False,
+    balance: bool = False,
 ) -> str:
     """Write ``df`` to ``path`` as parquet, orc, json or delimited text.
 
     File sinks default to overwrite.  With ``dynamic_partitions`` an overwrite
-    replaces only the partitions present in ``df``.
+    replaces only the partitions present in ``df``.  With ``balance`` rows
+    are first rebalanced on the partition columns: without it every task
+    writes one file per partition value it holds, which for many values
+    (dates, channels) and many tasks is a flood of small files; with it
+    adaptive execution packs small values together and splits a hot value
+    over several tasks.  Leave it off for few, evenly spread values, where
+    the extra shuffle buys nothing.
     """
     fmt = fmt.lower()
     m = save_mode(mode)
     if m == "overwrite":
         guard_self_overwrite(df, path)
+    if balance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(m)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -103,5 +112,4 @@ def write_by_key(
     a third of the rows does not become one straggler.  An overwrite replaces
     only the folders of keys present in ``df``.
     """
-    balanced = df.hint("rebalance", *keys)
-    return write_dataset(balanced, path, fmt, mode, partition_by=keys, dialect=dialect, dynamic_partitions=True)
+    return write_dataset(df, path, fmt, mode, partition_by=keys, dialect=dialect, dynamic_partitions=True, balance=True)
