@@ -75,7 +75,7 @@ def landing_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     child = f"SELECT count(1) AS n FROM {landing_view} WHERE channel_code = {{channel_code}}"
     counts = for_each(spark, keys, child, parent_view=ws.view("parent_keys"))
     out = ws.path("counts")
-    write_by_key(counts.select("n", "channel_code"), out, ["channel_code"], fmt="csv", dialect=PIPE)
+    write_by_key(counts.select("n", "channel_code"), out, ["channel_code"], fmt="csv", dialect=PIPE, unique_keys=True)
     back = read_by_key(spark, out, "n BIGINT, channel_code STRING", fmt="csv", options=PIPE.read_options())
     return back.select("channel_code", "n")
 

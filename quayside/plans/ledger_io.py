@@ -169,11 +169,16 @@ def write_monthly_statements(spark: SparkSession, ledger: DataFrame, out: str) -
 
     Files sit under ``<yyyyMM>/channel_code=<escaped>/`` with lines in booking
     order.  One file per key means one writer task per key: rows are
-    clustered by key, so every key's lines are written by exactly one task,
-    sorted within it by key, booking time and entry id.  Returns the months.
+    clustered by a hash of the key over an explicit number of partitions
+    (adaptive execution keeps that number, so the many statement files are
+    written by many tasks in parallel), and sorted within each task by key,
+    booking time and entry id.  Returns the months.
     """
     rows = ledger.withColumn("month", F.date_format("booked_at", "yyyyMM"))
-    clustered = rows.repartition("month", "channel_code").sortWithinPartitions("month", "channel_code", "booked_at", "entry_id")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = rows.repartition(n, F.xxhash64("month", "channel_code")).sortWithinPartitions(
+        "month", "channel_code", "booked_at", "entry_id"
+    )
     clustered.select(*[c for c in PREMIUM_COLUMNS if c != "channel_code"], "month", "channel_code").write.partitionBy(
         "month", "channel_code"
     ).options(**PIPE.write_options()).csv(out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.sources.delimited import PIPE, Dialect
 
@@ -104,12 +105,24 @@ def write_by_key(
     fmt: str = "parquet",
     mode: str | None = None,
     dialect: Dialect = PIPE,
+    unique_keys: bool = False,
 ) -> str:
     """Write each key's rows under its own ``key=value`` folder.
 
     Rows are rebalanced on the keys first: adaptive execution packs small
     keys together and splits a hot key over several tasks, so one key holding
-    a third of the rows does not become one straggler.  An overwrite replaces
-    only the folders of keys present in ``df``.
+    a third of the rows does not become one straggler.  When every key has
+    exactly one row (a per-key result), hashing on the keys cannot skew, so
+    the keys are instead spread over all cores and many small folders are
+    written in parallel rather than by one packed task.  An overwrite
+    replaces only the folders of keys present in ``df``.
     """
+    if unique_keys:
+        # An explicit partition count is kept as given (adaptive execution does
+        # not coalesce it), and hashing an expression of the keys stops the
+        # optimizer from dropping the shuffle when the input is already
+        # hash-partitioned on the keys.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        spread = df.repartition(cores, F.xxhash64(*[F.col(k) for k in keys]))
+        return write_dataset(spread, path, fmt, mode, partition_by=keys, dialect=dialect, dynamic_partitions=True)
     return write_dataset(df, path, fmt, mode, partition_by=keys, dialect=dialect, dynamic_partitions=True, balance=True)
