@@ -33,6 +33,7 @@ TYPED_LANDING_SCHEMA = (
 
 
 def typed_rows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed landing rows of every non-blank landed line, repeats kept."""
     return typed_landing(read_landing_lines(spark, data_dir), keep)
 
 

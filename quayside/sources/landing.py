@@ -37,10 +37,12 @@ LANDING_SPECS = [
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines table ``(file_path, line_no, line)``."""
     return spark.read.parquet(f"{data_dir}/landing_lines.parquet")
 
 
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing listing: one row per delivered file with its business date."""
     return spark.read.parquet(f"{data_dir}/landing_files.parquet")
 
 

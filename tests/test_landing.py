@@ -57,3 +57,21 @@ def test_key_fanout_matches_per_key_loop(spark):
         brute[k] = 0 if k is None else rows.filter(F.col("channel_code") == k).count()
     assert got == brute
     assert got[None] == 0 and got["HQ0001"] == 2
+
+
+def test_landed_files_parse_like_the_lines_table(spark, scratch):
+    import os
+
+    from quayside.sources.landing import read_landing_text
+
+    by_file = {}
+    for path, no, line in LINES:
+        by_file.setdefault(path, []).append((no, line))
+    for path, lines in by_file.items():
+        local = os.path.join(scratch, path.lstrip("/"))
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    from_files = typed_landing(read_landing_text(spark, f"{scratch}/landing/premium/*/*.txt")).collect()
+    from_table = typed_landing(lines_df(spark)).collect()
+    assert Counter(map(tuple, from_files)) == Counter(map(tuple, from_table))
