@@ -40,14 +40,43 @@ def _norm(path: str) -> str:
     return p
 
 
+def _scala_items(seq) -> list:
+    it = seq.iterator()
+    out = []
+    while it.hasNext():
+        out.append(it.next())
+    return out
+
+
+def plan_read_roots(df: DataFrame) -> set[str]:
+    """Root paths of every file relation the plan reads, subqueries and views included.
+
+    ``DataFrame.inputFiles`` only sees the main plan's scans; a scalar
+    subquery or an ``IN`` subquery may read other folders.  This walks the
+    analyzed plan and every subquery plan in its expressions.
+    """
+    roots: set[str] = set()
+    stack = [df._jdf.queryExecution().analyzed()]
+    while stack:
+        node = stack.pop()
+        if node.getClass().getSimpleName() == "LogicalRelation":
+            relation = node.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                roots.update(p.toString() for p in _scala_items(relation.location().rootPaths()))
+        stack.extend(_scala_items(node.children()))
+        stack.extend(_scala_items(node.subqueries()))
+    return roots
+
+
 def guard_self_overwrite(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder the plan itself reads from.
 
     Overwriting first deletes the target, so a plan reading it would lose its
-    input.  The check compares the target with every file the plan scans.
+    input and then fail.  The target is compared with every folder and file
+    the plan scans, including scans inside subqueries.
     """
     target = _norm(path)
-    for f in df.inputFiles():
+    for f in set(df.inputFiles()) | plan_read_roots(df):
         src = _norm(f)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise SinkError(f"refusing to overwrite {path}: the data being written is read from it")

@@ -59,3 +59,14 @@ def test_external_table_over_partitioned_folder(spark, scratch):
 def test_invalid_table_names_rejected():
     with pytest.raises(ValueError):
         qualified("bad-name; drop")
+
+
+def test_refuses_overwrite_read_only_inside_a_subquery(spark, sf_small, scratch):
+    a, b = f"{scratch}/sub_a", f"{scratch}/sub_b"
+    write_dataset(spark.range(10), a, "parquet")
+    write_dataset(spark.range(5), b, "parquet")
+    spark.read.parquet(a).createOrReplaceTempView("guard_case_a")
+    df = spark.read.parquet(b).selectExpr("id", "(SELECT max(id) FROM guard_case_a) AS m")
+    with pytest.raises(SinkError):
+        write_dataset(df, a, "parquet")
+    assert spark.read.parquet(a).count() == 10
