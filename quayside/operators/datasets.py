@@ -67,6 +67,8 @@ def move_dataset(
     """Copy, reconcile count and checksum, then delete the source.
 
     On any failure the source is left in place and the error propagates.
+    DataFrames and views are lazy: any defined over the source stop working
+    once it is deleted, so re-point them at the returned destination.
     """
     out = copy_dataset(spark, src, dst, fmt, schema=schema)
     reconcile(_read(spark, src, fmt, schema), out)

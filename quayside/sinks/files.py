@@ -115,7 +115,12 @@ def write_dataset(
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt in ("csv", "text", "delimited"):
-        writer.options(**dialect.write_options()).csv(path)
+        options = dialect.write_options()
+        if len(df.columns) - len(partition_by or []) == 1:
+            # A NULL in a one-column file would be an empty line, which readers
+            # skip; write it as a quoted empty field, which reads back as NULL.
+            options["nullValue"] = dialect.quote * 2
+        writer.options(**options).csv(path)
     elif fmt in ("parquet", "orc", "json"):
         if fmt == "json":
             writer = writer.option("timestampNTZFormat", dialect.timestamp_format).option(

@@ -70,3 +70,12 @@ def test_refuses_overwrite_read_only_inside_a_subquery(spark, sf_small, scratch)
     with pytest.raises(SinkError):
         write_dataset(df, a, "parquet")
     assert spark.read.parquet(a).count() == 10
+
+
+def test_one_column_text_keeps_null_rows(spark, scratch):
+    from quayside.sources.delimited import PIPE, read_delimited
+
+    df = spark.createDataFrame([("a",), (None,), ("b",)], "v STRING")
+    out = write_dataset(df, f"{scratch}/one_col", "csv", dialect=PIPE)
+    back = sorted(r["v"] or "" for r in read_delimited(spark, out, "v STRING", PIPE).collect())
+    assert back == ["", "a", "b"]
