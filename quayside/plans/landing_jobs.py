@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.sketches import approx_distinct
 from quayside.operators.datasets import copy_dataset, move_dataset
 from quayside.operators.fanout import for_each, read_by_key
 from quayside.operators.joins import bounded_broadcast
@@ -210,9 +211,12 @@ def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_staff_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct staff numbers per business day (HyperLogLog++, 1% rsd)."""
+    """Estimated distinct staff numbers per business day, from HLL sketches.
+
+    NULL staff numbers are not counted; a day whose rows all lack one gives 0.
+    """
     return typed_rows_with_date(spark, data_dir).groupBy("biz_date").agg(
-        F.approx_count_distinct("empno", 0.01).cast("long").alias("staff_approx")
+        approx_distinct("empno").cast("long").alias("staff_approx")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.sketches import HLL_LG_BUCKETS
 from quayside.operators.pipeline import sql_step
 from quayside.plans.tables import register, table
 
@@ -36,15 +37,16 @@ def distinct_policies_per_channel(spark: SparkSession, data_dir: str) -> DataFra
     return _run(spark, data_dir, DISTINCT_POLICIES_PER_CHANNEL_SQL, "premium_entries")
 
 
-APPROX_POLICIES_PER_CHANNEL_SQL = """
-SELECT channel_code, approx_count_distinct(policy_no, 0.01) AS policies_approx
+# Estimated from mergeable HLL sketches (see quayside.functions.sketches).
+APPROX_POLICIES_PER_CHANNEL_SQL = f"""
+SELECT channel_code, hll_sketch_estimate(hll_sketch_agg(policy_no, {HLL_LG_BUCKETS})) AS policies_approx
 FROM premium_entries
 GROUP BY channel_code
 """
 
 
 def approx_policies_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct policies per channel estimated with HyperLogLog++ (1% rsd)."""
+    """Distinct policies per channel estimated with HLL sketches."""
     return _run(spark, data_dir, APPROX_POLICIES_PER_CHANNEL_SQL, "premium_entries")
 
 
