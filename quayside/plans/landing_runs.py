@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.typing import is_real_yyyymmdd
@@ -159,9 +159,10 @@ def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The extract is parsed and typed once into a staging folder partitioned by
     business date; each append then reads only its date's partition, so the
-    loop over dates never re-scans the whole landing zone.  After every
-    append the dataset's row count is taken and written as a one-line pipe
-    text file beside it.
+    loop over dates never re-scans the whole landing zone.  The rows each
+    append writes are counted by the append job itself (an observed metric),
+    the running total is written after every append as a one-line pipe text
+    file, and a final count of the dataset must equal the total.
     """
     ws = Workspace(spark, "append")
     out = ws.path("appended")
@@ -169,12 +170,16 @@ def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = dates_with_lines(spark, data_dir)
     load_landing_dates(spark, data_dir, staged, dates)
     report = []
+    total = 0
     for date in dates:
         batch = spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(f"{staged}/{substitute(PARTITION_TEMPLATE, {'date': date})}")
-        write_dataset(batch.select(*LANDING_FIELDS), out, "parquet", mode="append")
-        n = spark.read.parquet(out).count()
-        write_small_text(spark, ws.path(f"counts/{date}.txt"), f"{n}\n")
-        report.append((date, n))
+        seen = Observation(f"append_{date}")
+        write_dataset(batch.select(*LANDING_FIELDS).observe(seen, F.count(F.lit(1)).alias("rows")), out, "parquet", mode="append")
+        total += int(seen.get["rows"])
+        write_small_text(spark, ws.path(f"counts/{date}.txt"), f"{total}\n")
+        report.append((date, total))
+    if dates and spark.read.parquet(out).count() != total:
+        raise RuntimeError(f"appended dataset does not hold the {total} rows written")
     return spark.createDataFrame(report, "biz_date STRING, rows_after BIGINT")
 
 
