@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.sketches import HLL_LG_BUCKETS
 from quayside.operators.pipeline import sql_step
+from quayside.plans.landing_jobs import typed_rows_with_date
 from quayside.plans.tables import register
+from quayside.sinks.files import write_dataset
+from quayside.workspace import Workspace
 
 # Per sending system: files delivered, re-deliveries, files landed after the
 # morning following their business date, files without records, and the
@@ -128,3 +133,27 @@ def channel_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted ledger totals per channel and over its subtree of descendant channels."""
     register(spark, data_dir, "channels", "premium_entries")
     return sql_step(spark, CHANNEL_HIERARCHY_TOTALS_SQL)
+
+
+def daily_staff_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One HLL sketch of distinct staff numbers per business day of the extract."""
+    rows = typed_rows_with_date(spark, data_dir)
+    return rows.groupBy("biz_date").agg(F.hll_sketch_agg("empno", HLL_LG_BUCKETS).alias("staff_sketch"))
+
+
+def weekly_staff_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active staff per week, from stored daily sketches.
+
+    Daily sketches are written once; weeks are answered by merging the days'
+    sketches (``hll_union_agg``) instead of re-reading the extract, so any
+    period rollup costs a scan of one small sketch per day.
+    """
+    ws = Workspace(spark, "staff-sketches")
+    stored = write_dataset(daily_staff_sketches(spark, data_dir), ws.path("daily_staff_sketches"), "parquet")
+    days = spark.read.parquet(stored).withColumn(
+        "week_start", F.to_date(F.date_trunc("WEEK", F.try_to_timestamp("biz_date", F.lit("yyyyMMdd"))))
+    )
+    return days.groupBy("week_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("staff_sketch", True)).alias("staff_approx"),
+        F.count(F.lit(1)).alias("days"),
+    )
