@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.sources.delimited import PIPE, Dialect
+from quayside.workspace import path_exists
 
 # Accepted save-mode spellings (case-insensitive) and the Spark mode each means.
 SAVE_MODES = {
@@ -112,7 +113,9 @@ def write_dataset(
     writer = df.write.mode(m)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
+    if dynamic_partitions and path_exists(df.sparkSession, path):
+        # Only an existing dataset has partitions to keep; for a new folder a
+        # plain write avoids staging and renaming every partition at commit.
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt in ("csv", "text", "delimited"):
         options = dialect.write_options()
