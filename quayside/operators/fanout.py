@@ -94,3 +94,24 @@ def read_by_key(spark: SparkSession, root: str, schema: str, fmt: str = "parquet
     if options:
         reader = reader.options(**options)
     return reader.format(fmt).load(root)
+
+
+def read_for_parents(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    parents: DataFrame,
+    key: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> DataFrame:
+    """Read only the ``key=value`` folders that rows of ``parents`` name.
+
+    The parent keys are a semi join on the partition column.  When the
+    parents come from a filtered query (as a parent step's result usually
+    does), Spark prunes folders at run time (dynamic partition pruning)
+    instead of reading every key's data; no key list is collected to the
+    driver either way.
+    """
+    wanted = parents.select(key).distinct()
+    return read_by_key(spark, root, schema, fmt, options).join(wanted, key, "left_semi")

@@ -94,3 +94,18 @@ def test_column_specs(spark):
     assert stringify(valid).first()["ts"] == "2024-01-05 09:30:00"
     assert [f.dataType.simpleString() for f in stringify(valid).schema.fields] == ["string"] * 3
     assert valid.filter(F.col("amount") == 10.5).count() == 1
+
+
+def test_read_only_folders_parents_name(spark, scratch):
+    from quayside.operators.fanout import read_for_parents
+    from quayside.sinks.files import write_by_key
+
+    data = spark.createDataFrame([(i, f"K{i % 20}") for i in range(200)], "v INT, k STRING")
+    root = write_by_key(data, f"{scratch}/by_k", ["k"])
+    # Parents come from a filtered query, as they would from a parent step.
+    parents = spark.createDataFrame([("K1", 1), ("K3", 1), ("K3", 1), ("ZZ", 1), ("K5", 0)], "k STRING, active INT").filter("active = 1")
+    df = read_for_parents(spark, root, "v INT, k STRING", parents, "k")
+    got = sorted((r["k"], r["v"]) for r in df.collect())
+    assert got == sorted((f"K{i % 20}", i) for i in range(200) if i % 20 in (1, 3))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "dynamicpruning" in plan.lower()
