@@ -83,3 +83,32 @@ def test_header_written_once_per_file(spark, scratch):
             lines = fh.read().splitlines()
         assert lines[0] == "k,v" and lines.count("k,v") == 1
     assert read_delimited(spark, out, "k STRING, v STRING", CSV_WITH_HEADER).count() == 50
+
+
+plain_field = st.text(alphabet=st.sampled_from(list("ab 1.,-") + ["é", "银"]), max_size=6)
+quoted_field = st.text(alphabet=st.sampled_from(list('ab |"') + ["银"]), max_size=6)
+field = st.one_of(plain_field.map(lambda t: (t, t)), quoted_field.map(lambda t: ('"' + t.replace('"', '""') + '"', t)))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(field, min_size=1, max_size=9), min_size=1, max_size=10))
+def test_line_parser_matches_brute_force(spark, lines):
+    from quayside.sources.landing import LANDING_FIELDS, landing_rows
+
+    texts = ["|".join(raw for raw, _ in fields) for fields in lines]
+    rows = [(t,) for t in texts if t != ""]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "line STRING")
+    got = df.select(
+        "line", field_count(F.col("line")).alias("n"), parse_lines(df, LANDING_SCHEMA).alias("r")
+    ).collect()
+    expected = {}
+    for fields, text in zip(lines, texts):
+        if text == "":
+            continue
+        values = [v if v != "" else None for _, v in fields]
+        expected[text] = (len(fields), tuple((values + [None] * 7)[:7]))
+    for r in got:
+        assert (r["n"], tuple(r["r"][f] for f in LANDING_FIELDS)) == expected[r["line"]], r["line"]
+    assert len(landing_rows(df).collect()) == len(rows)
