@@ -119,12 +119,20 @@ def dated_landing_load(spark: SparkSession, data_dir: str, params: Mapping[str,
     return load_landing_date(spark, data_dir, ws.path("typed_by_date"), params)
 
 
-def dates_with_lines(spark: SparkSession, data_dir: str) -> list[str]:
-    """Business dates that have at least one non-blank line, ascending (a bounded calendar list)."""
-    files = read_landing_files(spark, data_dir).select("file_path", "biz_date")
-    with_lines = non_blank(read_landing_lines(spark, data_dir)).select("file_path").distinct()
-    rows = files.join(with_lines, "file_path", "left_semi").select("biz_date").distinct().orderBy("biz_date").collect()
-    return [r[0] for r in rows]
+def listed_dates(spark: SparkSession, data_dir: str) -> list[str]:
+    """Business dates named by the landing listing, ascending.
+
+    Read from the small listing, never from the lines: a listed date whose
+    files hold no record simply loads no rows.  The list is bounded by the
+    calendar, not by the data volume.
+    """
+    rows = read_landing_files(spark, data_dir).select("biz_date").distinct().orderBy("biz_date").collect()
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def loaded_dates(spark: SparkSession, out: str, dates: list[str]) -> list[str]:
+    """The ``dates`` that have a ``biz_date`` partition folder in ``out``."""
+    return [d for d in dates if path_exists(spark, f"{out}/{substitute(PARTITION_TEMPLATE, {'date': d})}")]
 
 
 def backfill(
@@ -148,7 +156,7 @@ def dated_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill stopped halfway and restarted from the first date; rows per date after."""
     ws = Workspace(spark, "dated-rerun")
     out = ws.path("typed_by_date")
-    dates = dates_with_lines(spark, data_dir)
+    dates = listed_dates(spark, data_dir)
     backfill(spark, data_dir, out, dates, stop_after=len(dates) // 2)
     backfill(spark, data_dir, out, dates)
     return spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(out).groupBy("biz_date").agg(F.count(F.lit(1)).alias("lines"))
@@ -167,8 +175,9 @@ def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "append")
     out = ws.path("appended")
     staged = ws.path("batches")
-    dates = dates_with_lines(spark, data_dir)
-    load_landing_dates(spark, data_dir, staged, dates)
+    load_landing_dates(spark, data_dir, staged, listed_dates(spark, data_dir))
+    # Batches are the dates whose files hold at least one record.
+    dates = loaded_dates(spark, staged, listed_dates(spark, data_dir))
     report = []
     total = 0
     for date in dates:
