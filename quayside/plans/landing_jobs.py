@@ -199,7 +199,13 @@ def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = files.join(first, ["n", "h1", "h2"]).filter(F.col("file_path") != F.col("duplicate_of"))
     pairs = candidates.select("file_path", "duplicate_of", "n")
     a = lines.alias("a").join(pairs.alias("p"), F.col("a.file_path") == F.col("p.file_path"))
-    b = lines.select(F.col("file_path").alias("b_path"), F.col("line_no").alias("b_no"), F.col("line").alias("b_line"))
+    # Only the representatives' lines can match: cut the other side down to
+    # them (a semi join with the small set of representative files) before
+    # the line-by-line join shuffles it.
+    reps = pairs.select(F.col("duplicate_of").alias("file_path")).distinct()
+    b = lines.join(reps, "file_path", "left_semi").select(
+        F.col("file_path").alias("b_path"), F.col("line_no").alias("b_no"), F.col("line").alias("b_line")
+    )
     matched = a.join(
         b,
         (F.col("p.duplicate_of") == F.col("b_path")) & (F.col("a.line_no") == F.col("b_no")) & (F.col("a.line") == F.col("b_line")),
