@@ -15,21 +15,29 @@ FILES = [
 
 
 def stage(root, files):
+    """Write files aside, then move each whole file into the watched folder."""
     for date, name, lines in files:
-        folder = os.path.join(root, f"biz_date={date}")
+        folder = os.path.join(root, date)
         os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        aside = os.path.join(os.path.dirname(root), f".{date}-{name}")
+        with open(aside, "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
+        os.rename(aside, os.path.join(folder, name))
+
+
+def listing(spark):
+    rows = [(f"/landing/premium/{date}/{name}", date) for date, name, _ in FILES]
+    return spark.createDataFrame(rows, "file_path STRING, biz_date STRING")
 
 
 def test_ingest_resumes_without_loss_or_duplicates(spark):
     ws = Workspace(spark, "t-stream")
     root, out, chk = ws.path("landing"), ws.path("typed"), ws.path("chk")
     stage(root, FILES[:2])
-    ingest_available(spark, root, out, chk, max_files_per_trigger=1)
+    ingest_available(spark, root, listing(spark), out, chk, max_files_per_trigger=1)
     stage(root, FILES[2:])
-    ingest_available(spark, root, out, chk, max_files_per_trigger=1)
-    ingest_available(spark, root, out, chk, max_files_per_trigger=1)
+    ingest_available(spark, root, listing(spark), out, chk, max_files_per_trigger=1)
+    ingest_available(spark, root, listing(spark), out, chk, max_files_per_trigger=1)
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 6
     assert sorted(r["biz_date"] for r in rows) == ["20240105"] * 3 + ["20240106"] * 2 + ["20240107"]
@@ -39,9 +47,9 @@ def test_running_totals_survive_restart(spark):
     ws = Workspace(spark, "t-stream-totals")
     root, out, chk = ws.path("landing"), ws.path("totals"), ws.path("chk")
     stage(root, FILES[:2])
-    channel_totals_available(spark, root, out, chk, max_files_per_trigger=1)
+    channel_totals_available(spark, root, listing(spark), out, chk, max_files_per_trigger=1)
     stage(root, FILES[2:])
-    channel_totals_available(spark, root, out, chk, max_files_per_trigger=1)
+    channel_totals_available(spark, root, listing(spark), out, chk, max_files_per_trigger=1)
     got = {r["channel_code"]: (r["lines"], r["amount_sum"]) for r in spark.read.parquet(out).collect()}
     from decimal import Decimal
 
