@@ -112,7 +112,8 @@ SELECT channel_code, 'landing_only' FROM (
 
 LANDING_VS_LEDGER_BY_CHANNEL_ORACLE = TYPED_LANDING_CTE + """
 , l AS (SELECT channel_code, coalesce(sum(amount), 0) AS s FROM typed WHERE channel_code IS NOT NULL GROUP BY 1),
-  g AS (SELECT channel_code, coalesce(sum(amount), 0) AS s FROM premium_entries WHERE status = 'posted' GROUP BY 1)
+  g AS (SELECT channel_code, coalesce(sum(amount) FILTER (WHERE status = 'posted'), 0) AS s
+        FROM premium_entries WHERE channel_code IS NOT NULL GROUP BY 1)
 SELECT coalesce(l.channel_code, g.channel_code) AS channel_code,
        CAST(coalesce(l.s, 0) AS DECIMAL(28,2)) AS landing_sum, CAST(coalesce(g.s, 0) AS DECIMAL(28,2)) AS ledger_sum,
        CAST(coalesce(l.s, 0) - coalesce(g.s, 0) AS DECIMAL(29,2)) AS diff

@@ -268,11 +268,12 @@ def landing_vs_ledger_by_channel(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("channel_code")
         .agg(F.coalesce(F.sum("amount"), zero).alias("landing_sum"))
     )
+    # Every ledger code is present; only posted rows count towards its total.
     ledger = (
         table(spark, data_dir, "premium_entries")
-        .filter(F.col("status") == "posted")
+        .filter(F.col("channel_code").isNotNull())
         .groupBy("channel_code")
-        .agg(F.coalesce(F.sum("amount"), zero).alias("ledger_sum"))
+        .agg(F.coalesce(F.sum(F.when(F.col("status") == "posted", F.col("amount"))), zero).alias("ledger_sum"))
     )
     j = landing.join(ledger, "channel_code", "full_outer")
     ls = F.coalesce(F.col("landing_sum"), zero).cast("decimal(28,2)")
