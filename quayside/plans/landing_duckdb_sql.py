@@ -28,7 +28,7 @@ WITH split AS (
          empno, product_code, remark
   FROM raw
 ), dated AS (
-  SELECT t.*, f.biz_date FROM typed t JOIN landing_files f USING (file_path)
+  SELECT t.*, f.biz_date FROM typed t LEFT JOIN landing_files f USING (file_path)
 )
 """
 

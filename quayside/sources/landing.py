@@ -85,11 +85,13 @@ def typed_landing(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def with_biz_date(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach each row's business date from the landing listing.
 
+    Rows of a file missing from the listing are kept with a NULL date.
+
     The listing is tiny next to the lines, so Spark broadcasts it when its
     measured size is under the broadcast threshold and sort-merges otherwise.
     """
     listing = files.select("file_path", "biz_date")
-    return rows.join(listing, "file_path", "inner")
+    return rows.join(listing, "file_path", "left")
 
 
 def line_checks(lines: DataFrame) -> DataFrame:
