@@ -33,13 +33,23 @@ def check_view_name(name: str) -> str:
     return name
 
 
-def sql_step(spark: SparkSession, sql: str, params: Mapping[str, Any] | None = None) -> DataFrame:
+def sql_step(
+    spark: SparkSession,
+    sql: str,
+    params: Mapping[str, Any] | None = None,
+    frames: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Run SQL over earlier views with values bound to ``:name`` markers.
 
     Values are bound as typed literals, never pasted into the text; a marker
-    without a value is an error raised by the analyzer.
+    without a value is an error raised by the analyzer.  ``frames`` binds
+    ``{name}`` references in the text to DataFrames, each under a view name
+    unique to the call, so no session-wide view is created or shadowed.
     """
-    return spark.sql(sql, args=dict(params)) if params else spark.sql(sql)
+    kwargs = dict(frames or {})
+    if params:
+        return spark.sql(sql, args=dict(params), **kwargs)
+    return spark.sql(sql, **kwargs)
 
 
 def load_sql(path: str, spark: SparkSession | None = None) -> str:

@@ -1,9 +1,10 @@
 """Reports over the booked premium ledger, the staff roster and channel master data.
 
-Each report is SQL run through :func:`quayside.operators.pipeline.sql_step`
-over the stored tables registered as views, so Catalyst plans the scans,
-filters, joins and aggregates.  Next to each query is a DuckDB statement of
-the same result, used to test it against an independent engine.
+Each report is SQL run through :func:`quayside.operators.pipeline.sql_step`;
+its ``{table}`` references are bound to the stored tables' DataFrames, so
+Catalyst plans the scans, filters, joins and aggregates and no session-wide
+view is created.  Next to each query is a DuckDB statement of the same
+result, used to test it against an independent engine.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sketches import HLL_LG_BUCKETS
 from quayside.operators.pipeline import sql_step
-from quayside.plans.tables import register, table
+from quayside.plans.tables import table
 
 
 def _run(spark: SparkSession, data_dir: str, sql: str, *tables: str) -> DataFrame:
-    register(spark, data_dir, *tables)
-    return sql_step(spark, sql)
+    """Run ``sql`` with each ``{table}`` bound to that stored table's DataFrame."""
+    return sql_step(spark, sql, frames={t: table(spark, data_dir, t) for t in tables})
 
 
 def premium_parquet_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +28,12 @@ def premium_parquet_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTINCT_POLICIES_PER_CHANNEL_SQL = """
 SELECT channel_code, count(DISTINCT policy_no) AS policies
-FROM premium_entries
+FROM {premium_entries}
 GROUP BY channel_code
 """
-DISTINCT_POLICIES_PER_CHANNEL_ORACLE = DISTINCT_POLICIES_PER_CHANNEL_SQL
+DISTINCT_POLICIES_PER_CHANNEL_ORACLE = """
+SELECT channel_code, count(DISTINCT policy_no) AS policies FROM premium_entries GROUP BY channel_code
+"""
 
 
 def distinct_policies_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def distinct_policies_per_channel(spark: SparkSession, data_dir: str) -> DataFra
 # Estimated from mergeable HLL sketches (see quayside.functions.sketches).
 APPROX_POLICIES_PER_CHANNEL_SQL = f"""
 SELECT channel_code, hll_sketch_estimate(hll_sketch_agg(policy_no, {HLL_LG_BUCKETS})) AS policies_approx
-FROM premium_entries
+FROM {{premium_entries}}
 GROUP BY channel_code
 """
 
@@ -56,7 +59,7 @@ SELECT channel_code,
        CAST(avg(amount) AS DOUBLE) AS mean,
        stddev_samp(amount) AS stddev,
        var_samp(amount) AS variance
-FROM premium_entries
+FROM {premium_entries}
 GROUP BY channel_code
 """
 CHANNEL_AMOUNT_STATS_ORACLE = """
@@ -73,7 +76,7 @@ def channel_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Top-k: a distributed take-ordered of 20 rows, then ranks over those 20 only.
 LARGEST_ENTRIES_TOP20_SQL = """
 WITH top AS (
-  SELECT entry_id, amount FROM premium_entries
+  SELECT entry_id, amount FROM {premium_entries}
   WHERE amount IS NOT NULL
   ORDER BY amount DESC, entry_id ASC
   LIMIT 20
@@ -94,13 +97,16 @@ def largest_entries_top20(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANNELS_ABOVE_AVERAGE_SQL = """
 WITH totals AS (
-  SELECT channel_code, sum(amount) AS amount_sum FROM premium_entries GROUP BY channel_code
+  SELECT channel_code, sum(amount) AS amount_sum FROM {premium_entries} GROUP BY channel_code
 )
 SELECT channel_code, amount_sum
 FROM totals
 WHERE amount_sum > (SELECT avg(amount_sum) FROM totals)
 """
-CHANNELS_ABOVE_AVERAGE_ORACLE = CHANNELS_ABOVE_AVERAGE_SQL
+CHANNELS_ABOVE_AVERAGE_ORACLE = """
+WITH t AS (SELECT channel_code, sum(amount) AS amount_sum FROM premium_entries GROUP BY channel_code)
+SELECT channel_code, amount_sum FROM t WHERE amount_sum > (SELECT avg(amount_sum) FROM t)
+"""
 
 
 def channels_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +118,7 @@ SELECT staff_id,
        upper(trim(name)) AS name_clean,
        CASE WHEN d IS NULL THEN NULL WHEN length(d) >= 10 THEN d ELSE lpad(d, 10, '0') END AS empno_digits,
        lower(md5(email)) AS email_md5
-FROM (SELECT staff_id, name, email, nullif(regexp_extract(empno, '[0-9]+', 0), '') AS d FROM staff)
+FROM (SELECT staff_id, name, email, nullif(regexp_extract(empno, '[0-9]+', 0), '') AS d FROM {staff})
 """
 STAFF_NAME_NORMALIZE_ORACLE = """
 SELECT staff_id, upper(trim(name, ' ')) AS name_clean,
@@ -131,7 +137,7 @@ SELECT CAST(date_trunc('WEEK', booked_at) AS DATE) AS week_start,
        count(1) AS entries,
        CAST(count(DISTINCT to_date(booked_at)) AS INT) AS days_active,
        max(datediff(to_date(updated_at), to_date(booked_at))) AS max_update_lag_days
-FROM premium_entries
+FROM {premium_entries}
 GROUP BY 1
 """
 WEEKLY_BOOKING_CALENDAR_ORACLE = """
@@ -154,7 +160,7 @@ SELECT entry_id,
        CAST(round(amount, 0) AS BIGINT) AS amount_round,
        sqrt(abs(amount)) AS amount_sqrt,
        CAST(pmod(entry_id, 16) AS INT) AS bucket
-FROM premium_entries
+FROM {premium_entries}
 """
 AMOUNT_ROUNDING_REPORT_ORACLE = """
 SELECT entry_id, abs(amount) AS amount_abs, CAST(floor(amount) AS BIGINT) AS amount_floor,
@@ -174,7 +180,7 @@ SELECT entry_id,
        CAST(amount * 100 AS BIGINT) AS amount_fen,
        to_date(booked_at) AS booked_date,
        amount < 0 AS is_refund
-FROM premium_entries
+FROM {premium_entries}
 """
 PREMIUM_PROJECTION_ORACLE = """
 SELECT entry_id, CAST(amount * 100 AS BIGINT) AS amount_fen, CAST(booked_at AS DATE) AS booked_date,
@@ -189,10 +195,13 @@ def premium_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVERSED_LARGE_ENTRIES_SQL = """
 SELECT entry_id, product_code, amount
-FROM premium_entries
+FROM {premium_entries}
+WHERE status = 'reversed' AND (abs(amount) >= 1000 OR product_code LIKE 'PRD-A%')
+"""
+REVERSED_LARGE_ENTRIES_ORACLE = """
+SELECT entry_id, product_code, amount FROM premium_entries
 WHERE status = 'reversed' AND (abs(amount) >= 1000 OR product_code LIKE 'PRD-A%')
 """
-REVERSED_LARGE_ENTRIES_ORACLE = REVERSED_LARGE_ENTRIES_SQL
 
 
 def reversed_large_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,11 +218,16 @@ FROM (
               WHEN amount < 1000 THEN 'medium'
               WHEN amount < 10000 THEN 'large'
               ELSE 'jumbo' END AS band
-  FROM premium_entries
+  FROM {premium_entries}
 )
 GROUP BY band
 """
-ENTRY_SIZE_BANDS_ORACLE = ENTRY_SIZE_BANDS_SQL
+ENTRY_SIZE_BANDS_ORACLE = """
+SELECT CASE WHEN amount IS NULL THEN 'unknown' WHEN amount < 0 THEN 'refund' WHEN amount < 100 THEN 'small'
+            WHEN amount < 1000 THEN 'medium' WHEN amount < 10000 THEN 'large' ELSE 'jumbo' END AS band,
+       count(*) AS entries, coalesce(sum(amount), 0) AS amount_sum
+FROM premium_entries GROUP BY 1
+"""
 
 
 def entry_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +238,8 @@ def entry_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 # after its size is checked.
 ENTRY_CHANNEL_REGION_SQL = """
 SELECT c.region, c.channel_type, count(1) AS entries, sum(e.amount) AS amount_sum
-FROM premium_entries e
-JOIN channels c ON e.channel_code = c.channel_code
+FROM {premium_entries} e
+JOIN {channels} c ON e.channel_code = c.channel_code
 GROUP BY c.region, c.channel_type
 """
 ENTRY_CHANNEL_REGION_ORACLE = """
@@ -238,20 +252,26 @@ GROUP BY c.region, c.channel_type
 def entry_channel_region(spark: SparkSession, data_dir: str) -> DataFrame:
     from quayside.operators.joins import bounded_broadcast
 
-    bounded_broadcast(table(spark, data_dir, "channels")).createOrReplaceTempView("channels")
-    register(spark, data_dir, "premium_entries")
-    return sql_step(spark, ENTRY_CHANNEL_REGION_SQL)
+    frames = {"premium_entries": table(spark, data_dir, "premium_entries"),
+              "channels": bounded_broadcast(table(spark, data_dir, "channels"))}
+    return sql_step(spark, ENTRY_CHANNEL_REGION_SQL, frames=frames)
 
 
 CHANNEL_ENTRY_COVERAGE_SQL = """
-WITH used AS (SELECT channel_code, count(1) AS entries FROM premium_entries GROUP BY channel_code),
-     master AS (SELECT DISTINCT channel_code FROM channels)
+WITH used AS (SELECT channel_code, count(1) AS entries FROM {premium_entries} GROUP BY channel_code),
+     master AS (SELECT DISTINCT channel_code FROM {channels})
 SELECT coalesce(m.channel_code, u.channel_code) AS channel_code,
        m.channel_code IS NOT NULL AS in_master,
        coalesce(u.entries, 0) AS entries
 FROM master m FULL OUTER JOIN used u ON m.channel_code = u.channel_code
 """
-CHANNEL_ENTRY_COVERAGE_ORACLE = CHANNEL_ENTRY_COVERAGE_SQL
+CHANNEL_ENTRY_COVERAGE_ORACLE = """
+SELECT coalesce(m.channel_code, u.channel_code) AS channel_code, m.channel_code IS NOT NULL AS in_master,
+       coalesce(u.entries, 0) AS entries
+FROM (SELECT DISTINCT channel_code FROM channels) m
+FULL OUTER JOIN (SELECT channel_code, count(*) AS entries FROM premium_entries GROUP BY 1) u
+  ON m.channel_code = u.channel_code
+"""
 
 
 def channel_entry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +280,8 @@ def channel_entry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STAFF_WITH_ENTRIES_SQL = """
 SELECT s.staff_id, s.empno
-FROM staff s
-LEFT SEMI JOIN (SELECT DISTINCT empno FROM premium_entries WHERE empno IS NOT NULL) e
+FROM {staff} s
+LEFT SEMI JOIN (SELECT DISTINCT empno FROM {premium_entries} WHERE empno IS NOT NULL) e
   ON s.empno = e.empno
 """
 STAFF_WITH_ENTRIES_ORACLE = """
@@ -276,8 +296,8 @@ def staff_with_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENTRIES_DURING_EMPLOYMENT_SQL = """
 SELECT e.entry_id, s.staff_id
-FROM premium_entries e
-JOIN staff s
+FROM {premium_entries} e
+JOIN {staff} s
   ON e.empno = s.empno
  AND to_date(e.booked_at) >= s.hired_on
  AND (s.left_on IS NULL OR to_date(e.booked_at) <= s.left_on)
@@ -303,7 +323,7 @@ SELECT count(1) AS entries,
        CAST(sum(amount) / count(amount) AS DOUBLE) AS amount_avg,
        min(amount) AS amount_min,
        max(amount) AS amount_max
-FROM premium_entries
+FROM {premium_entries}
 """
 LEDGER_TOTALS_ORACLE = """
 SELECT count(*) AS entries, count(amount) AS with_amount, sum(amount) AS amount_sum,
@@ -318,12 +338,15 @@ def ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_TOTALS_HAVING_SQL = """
 SELECT product_code, count(1) AS entries, sum(amount) AS amount_sum
-FROM premium_entries
+FROM {premium_entries}
 WHERE status = 'posted'
 GROUP BY product_code
 HAVING count(1) >= 50
 """
-PRODUCT_TOTALS_HAVING_ORACLE = PRODUCT_TOTALS_HAVING_SQL
+PRODUCT_TOTALS_HAVING_ORACLE = """
+SELECT product_code, count(*) AS entries, sum(amount) AS amount_sum FROM premium_entries
+WHERE status = 'posted' GROUP BY product_code HAVING count(*) >= 50
+"""
 
 
 def product_totals_having(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +357,7 @@ RIDER_COUNTS_SQL = """
 SELECT rider, count(1) AS entries
 FROM (
   SELECT explode(from_json(attrs, 'riders ARRAY<STRING>').riders) AS rider
-  FROM premium_entries
+  FROM {premium_entries}
   WHERE attrs IS NOT NULL
 )
 GROUP BY rider
@@ -353,7 +376,7 @@ def rider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLICY_TERMS_FROM_JSON_SQL = """
 SELECT entry_id, j.term AS term, j.pay AS pay
-FROM (SELECT entry_id, from_json(attrs, 'term INT, pay STRING') AS j FROM premium_entries)
+FROM (SELECT entry_id, from_json(attrs, 'term INT, pay STRING') AS j FROM {premium_entries})
 """
 POLICY_TERMS_FROM_JSON_ORACLE = """
 SELECT entry_id,
@@ -373,10 +396,10 @@ def policy_terms_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
 STAFF_CHANNEL_ACTIVITY_SQL = """
 WITH per_empno AS (
   SELECT empno, count(1) AS entries, sum(amount) AS amount_sum, max(booked_at) AS last_booked_at
-  FROM premium_entries WHERE empno IS NOT NULL GROUP BY empno
+  FROM {premium_entries} WHERE empno IS NOT NULL GROUP BY empno
 )
 SELECT s.staff_id, coalesce(p.entries, 0) AS entries, p.amount_sum, p.last_booked_at
-FROM staff s LEFT JOIN per_empno p ON s.empno = p.empno
+FROM {staff} s LEFT JOIN per_empno p ON s.empno = p.empno
 """
 STAFF_CHANNEL_ACTIVITY_ORACLE = """
 SELECT s.staff_id, count(e.entry_id) AS entries, sum(e.amount) AS amount_sum, max(e.booked_at) AS last_booked_at

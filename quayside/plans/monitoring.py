@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sketches import HLL_LG_BUCKETS
 from quayside.operators.pipeline import sql_step
 from quayside.plans.landing_jobs import typed_rows_with_date
-from quayside.plans.tables import register
+from quayside.plans.tables import frames
 from quayside.sinks.files import write_dataset
 from quayside.workspace import Workspace
 
@@ -18,11 +18,11 @@ from quayside.workspace import Workspace
 FILE_ARRIVAL_REPORT_SQL = """
 WITH per_file AS (
   SELECT file_path, sum(CASE WHEN line <> '' THEN 1 ELSE 0 END) AS lines
-  FROM landing_lines GROUP BY file_path
+  FROM {landing_lines} GROUP BY file_path
 ), listed AS (
   SELECT f.sender, f.delivery, coalesce(p.lines, 0) AS lines,
          datediff(to_date(f.landed_at), try_to_date(f.biz_date, 'yyyyMMdd')) AS delay_days
-  FROM landing_files f LEFT JOIN per_file p ON f.file_path = p.file_path
+  FROM {landing_files} f LEFT JOIN per_file p ON f.file_path = p.file_path
 )
 SELECT sender,
        count(1) AS files,
@@ -47,8 +47,7 @@ FROM listed GROUP BY sender
 
 def file_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery punctuality and completeness per sending system."""
-    register(spark, data_dir, "landing_lines", "landing_files")
-    return sql_step(spark, FILE_ARRIVAL_REPORT_SQL)
+    return sql_step(spark, FILE_ARRIVAL_REPORT_SQL, frames=frames(spark, data_dir, "landing_lines", "landing_files"))
 
 
 # Ledger entries with a staff number that no employment spell covers on the
@@ -58,8 +57,8 @@ def file_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTRIES_OUTSIDE_EMPLOYMENT_SQL = """
 SELECT e.entry_id, e.empno,
        CASE WHEN count(s.staff_id) = 0 THEN 'unknown_empno' ELSE 'outside_spell' END AS reason
-FROM premium_entries e
-LEFT JOIN staff s ON e.empno = s.empno
+FROM {premium_entries} e
+LEFT JOIN {staff} s ON e.empno = s.empno
 WHERE e.empno IS NOT NULL
 GROUP BY e.entry_id, e.empno
 HAVING count_if(to_date(e.booked_at) >= s.hired_on AND (s.left_on IS NULL OR to_date(e.booked_at) <= s.left_on)) = 0
@@ -76,8 +75,7 @@ WHERE e.empno IS NOT NULL AND NOT EXISTS (
 
 def entries_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries whose staff number is unknown or outside every employment spell."""
-    register(spark, data_dir, "premium_entries", "staff")
-    return sql_step(spark, ENTRIES_OUTSIDE_EMPLOYMENT_SQL)
+    return sql_step(spark, ENTRIES_OUTSIDE_EMPLOYMENT_SQL, frames=frames(spark, data_dir, "premium_entries", "staff"))
 
 
 # Posted totals of every channel and of its whole subtree of descendant
@@ -86,14 +84,14 @@ def entries_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 # The ledger is aggregated per channel before it meets the pairs.
 CHANNEL_HIERARCHY_TOTALS_SQL = """
 WITH RECURSIVE up(channel_code, ancestor, path) AS (
-  SELECT channel_code, channel_code, array(channel_code) FROM channels
+  SELECT channel_code, channel_code, array(channel_code) FROM {channels}
   UNION ALL
   SELECT u.channel_code, c.parent_code, array_append(u.path, c.parent_code)
-  FROM up u JOIN channels c ON u.ancestor = c.channel_code
+  FROM up u JOIN {channels} c ON u.ancestor = c.channel_code
   WHERE c.parent_code IS NOT NULL AND NOT array_contains(u.path, c.parent_code)
 ), own AS (
   SELECT channel_code, count(1) AS entries, sum(amount) AS amount_sum
-  FROM premium_entries WHERE status = 'posted' GROUP BY channel_code
+  FROM {premium_entries} WHERE status = 'posted' GROUP BY channel_code
 )
 SELECT a.ancestor AS channel_code,
        coalesce(max(CASE WHEN a.channel_code = a.ancestor THEN o.entries END), 0) AS own_entries,
@@ -102,7 +100,7 @@ SELECT a.ancestor AS channel_code,
        coalesce(sum(o.entries), 0) AS subtree_entries,
        sum(o.amount_sum) AS subtree_amount
 FROM up a
-JOIN channels m ON a.ancestor = m.channel_code
+JOIN {channels} m ON a.ancestor = m.channel_code
 LEFT JOIN own o ON a.channel_code = o.channel_code
 GROUP BY a.ancestor
 """
@@ -131,8 +129,7 @@ GROUP BY a.ancestor
 
 def channel_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted ledger totals per channel and over its subtree of descendant channels."""
-    register(spark, data_dir, "channels", "premium_entries")
-    return sql_step(spark, CHANNEL_HIERARCHY_TOTALS_SQL)
+    return sql_step(spark, CHANNEL_HIERARCHY_TOTALS_SQL, frames=frames(spark, data_dir, "channels", "premium_entries"))
 
 
 def daily_staff_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
