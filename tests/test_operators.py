@@ -131,3 +131,15 @@ def test_per_row_child_keeps_parents_without_rows_and_is_capped(spark):
     assert got == [("a", 1.0), ("a", 2.0), ("z", None)]
     with pytest.raises(FanoutError):
         for_each_bound(spark, parents, "SELECT x FROM ops_rows_child WHERE k = {k}", cap=1)
+
+
+def test_child_top_k_per_parent_through_the_lateral_join(spark):
+    spark.createDataFrame([("a", 1.0), ("a", 5.0), ("a", 3.0), ("b", 2.0)], "k STRING, x DOUBLE").createOrReplaceTempView("ops_topk_child")
+    parents = spark.createDataFrame([("a", 2.0), ("b", 9.0), ("z", 0.0)], "k STRING, floor DOUBLE")
+    df = for_each(
+        spark, parents,
+        "SELECT x FROM ops_topk_child WHERE k = {k} AND x >= {floor} ORDER BY x DESC LIMIT 2",
+        "ops_topk_parents",
+    )
+    got = sorted((r["k"], r["x"]) for r in df.collect())
+    assert got == [("a", 3.0), ("a", 5.0), ("b", None), ("z", None)]
