@@ -89,6 +89,26 @@ def range_options(
     }
 
 
+def partitioned_options(
+    conn: Connection,
+    table: str,
+    column: str,
+    lower: int | None,
+    upper: int | None,
+    num_partitions: int = DEFAULT_PARTITIONS,
+    condition: str | None = None,
+) -> dict[str, str]:
+    """Full reader options for a split extract; an empty range reads as one range."""
+    if lower is None or upper is None:
+        lower, upper = 0, 0
+    return {
+        **conn.properties(),
+        "url": conn.url,
+        "preferTimestampNTZ": "true",
+        **range_options(table, column, int(lower), int(upper), num_partitions, condition),
+    }
+
+
 def read_partitioned(
     spark: SparkSession,
     conn: Connection,
@@ -109,10 +129,7 @@ def read_partitioned(
         row = read_query(spark, conn, f"SELECT min({column}) AS lo, max({column}) AS hi FROM {table}{where}").first()
         lower = row["lo"] if lower is None else lower
         upper = row["hi"] if upper is None else upper
-    if lower is None:
-        lower, upper = 0, 0
-    opts = {**conn.properties(), "url": conn.url, "preferTimestampNTZ": "true",
-            **range_options(table, column, int(lower), int(upper), num_partitions, condition)}
+    opts = partitioned_options(conn, table, column, lower, upper, num_partitions, condition)
     return _guard(conn, lambda: spark.read.format("jdbc").options(**opts).load())
 
 

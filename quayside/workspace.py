@@ -110,3 +110,14 @@ class Workspace:
         fs, hpath = _hadoop_path(self.spark, path)
         if fs.exists(hpath):
             fs.delete(hpath, True)
+
+    def close(self) -> None:
+        """Delete this run's whole folder once its results have been consumed.
+
+        DataFrames returned by a job read from this folder lazily, so call
+        this only after they have been written elsewhere or collected.
+        """
+        fs, hpath = _hadoop_path(self.spark, self.root)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+        self._owned.clear()

@@ -88,3 +88,13 @@ def test_number_lines_across_splits(spark, scratch):
         assert rows.count() == 200000 and bad == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_workspace_close_removes_only_its_own_folder(spark, scratch):
+    ws = Workspace(spark, "t-close")
+    path = ws.path("data")
+    spark.range(3).write.parquet(path)
+    outside = f"{scratch}/keep"
+    spark.range(3).write.parquet(outside)
+    ws.close()
+    assert not path_exists(spark, ws.root) and path_exists(spark, outside)

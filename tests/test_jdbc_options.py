@@ -24,3 +24,15 @@ def test_database_exports_default_to_error_mode():
     assert save_mode(None, default="error") == "errorifexists"
     with pytest.raises(ValueError):
         save_mode("merge", default="error")
+
+
+def test_partitioned_options_cover_the_whole_key_range():
+    from quayside.sources.jdbc import partitioned_options
+
+    # Made-up connection for the test; no database is contacted.
+    conn = Connection("ledger", "jdbc:postgresql://db.example/ledger", "etl", "pw")
+    opts = partitioned_options(conn, "premium_entries", "entry_id", 50003, 1000063024, condition="status = 'posted'")
+    assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("50003", "1000063024", "10")
+    assert opts["url"] == conn.url and opts["user"] == "etl"
+    empty = partitioned_options(conn, "premium_entries", "entry_id", None, None)
+    assert (empty["lowerBound"], empty["upperBound"]) == ("0", "0")
