@@ -8,6 +8,7 @@ number of runs.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -42,8 +43,6 @@ def require(params: Mapping[str, object], *names: str) -> None:
 
 def check_yyyymmdd(value: object) -> str:
     """Return ``value`` if it is an eight-digit real calendar date, else raise."""
-    import datetime
-
     if value is None or not isinstance(value, str) or len(value) != 8 or not value.isdigit():
         raise ParameterError(f"date must be yyyyMMdd, got {value!r}")
     try:

@@ -7,6 +7,7 @@ dataset, so re-running a date never duplicates it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -38,8 +39,6 @@ TYPED_WITH_DATE_SCHEMA = (
 
 def substitute(template: str, params: Mapping[str, Any]) -> str:
     """Replace ``${key}`` markers; a marker without a value is an error."""
-    import re
-
     def sub(m):
         key = m.group(1)
         require(params, key)

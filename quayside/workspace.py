@@ -9,6 +9,7 @@ data is never removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,8 +33,6 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; jobs that write need a folder shared by the cluster"
             )
         # Local mode runs on one machine, so a local folder is shared by every task.
-        import tempfile
-
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
         root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
