@@ -143,3 +143,15 @@ def test_child_top_k_per_parent_through_the_lateral_join(spark):
     )
     got = sorted((r["k"], r["x"]) for r in df.collect())
     assert got == [("a", 3.0), ("a", 5.0), ("b", None), ("z", None)]
+
+
+def test_stringify_with_rename_and_date_pattern_columns(spark):
+    import datetime
+    from decimal import Decimal
+
+    df = spark.createDataFrame([(1, Decimal("-1.50"), "20240229"), (None, None, "20240230")], "JOIN BIGINT, amt DECIMAL(18,2), d STRING")
+    text = stringify(df.select("JOIN", "amt"), rename={"JOIN": "JOIN2"})
+    assert text.columns == ["JOIN2", "amt"]
+    assert [tuple(r) for r in text.collect()] == [("1", "-1.50"), (None, None)]
+    dated = apply_columns(df, [ColumnSpec("d", "day", "date", fmt="yyyyMMdd")])
+    assert [r["day"] for r in dated.collect()] == [datetime.date(2024, 2, 29), None]
