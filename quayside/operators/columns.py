@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from quayside.functions.typing import canonical_text, lenient_cast
 
@@ -33,7 +33,7 @@ class ColumnSpec:
 
     @property
     def data_type(self) -> DataType:
-        return _parse_datatype_string(self.dtype)
+        return DataType.fromDDL(self.dtype)
 
     def expr(self) -> Column:
         src = F.col(f"`{self.name}`")
