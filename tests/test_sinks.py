@@ -79,3 +79,18 @@ def test_one_column_text_keeps_null_rows(spark, scratch):
     out = write_dataset(df, f"{scratch}/one_col", "csv", dialect=PIPE)
     back = sorted(r["v"] or "" for r in read_delimited(spark, out, "v STRING", PIPE).collect())
     assert back == ["", "a", "b"]
+
+
+def test_json_sink_and_declared_schema_source_round_trip(spark, scratch):
+    import datetime
+
+    from quayside.sources.files import read_dataset
+
+    schema = "id BIGINT, name STRING, born DATE, seen TIMESTAMP_NTZ"
+    rows = [
+        (1, "朱芳", datetime.date(2001, 2, 3), datetime.datetime(2024, 1, 2, 3, 4, 5, 120001)),
+        (2, None, None, datetime.datetime(2024, 1, 2, 3, 4, 5)),
+    ]
+    out = write_dataset(spark.createDataFrame(rows, schema), f"{scratch}/json", "json")
+    back = sorted(map(tuple, read_dataset(spark, out, "json", schema=schema).collect()))
+    assert back == sorted(rows)
