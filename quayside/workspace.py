@@ -9,10 +9,11 @@ data is never removed.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceError(RuntimeError):
@@ -28,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
             root = jdir.get()
     if not root:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
             raise WorkspaceError(
                 "spark.checkpoint.dir is not set; jobs that write need a folder shared by the cluster"
             )
@@ -94,6 +95,16 @@ class Workspace:
         self._owned.add(p)
         return p
 
+    def fresh(self, name: str) -> str:
+        """A path like :meth:`path` that no earlier call has returned."""
+        return self.path(f"{name}-{len(self._owned)}")
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet into this workspace and read it back, which cuts its lineage."""
+        path = self.fresh(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def view(self, name: str) -> str:
         """A session view name unique to this run."""
         return f"{name}_{self.tag}"
