@@ -135,8 +135,7 @@ class Vocabulary:
                 self._reach(best, came, via, rows[ends], at, start, self.scores[found[ends]], found[ends])
             for size in np.unique(widths):
                 lost = everyone[(widths == size) & ~alone[everyone]]
-                if len(lost):
-                    self._reach(best, came, via, lost, start + size, start, np.full(len(lost), self.unknown), np.full(len(lost), -1))
+                self._reach(best, came, via, lost, start + size, start, np.full(len(lost), self.unknown), np.full(len(lost), -1))
         for i, word in enumerate(words):
             ids, at = [], len(word)
             while at:
@@ -148,6 +147,8 @@ class Vocabulary:
     @staticmethod
     def _reach(best, came, via, rows, at, start, scores, pieces) -> None:
         """Keep the better way to place ``at``; of equal ones the earlier start."""
+        if not len(rows):
+            return
         total = best[rows, start] + scores
         better = total > best[rows, at]
         rows = rows[better]
