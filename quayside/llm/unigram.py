@@ -100,7 +100,7 @@ class Vocabulary:
         while at < len(order):
             longest = max(2 * len(words[order[at]]), 16)
             end = at
-            while end < len(order) and len(words[order[end]]) <= longest and (end - at) * longest < 1 << 22:
+            while end < len(order) and len(words[order[end]]) <= longest and (end - at) * longest < 1 << 20:
                 end += 1
             end = max(end, at + 1)
             for i, ids in zip(order[at:end], self._viterbi([words[i] for i in order[at:end]])):

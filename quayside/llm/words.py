@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts hashed together hold about this many bytes; a longer text is hashed alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _MASK = (1 << 64) - 1
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
