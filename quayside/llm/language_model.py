@@ -33,6 +33,8 @@ FEATURES = 3
 BUCKETS = 1 << 14
 # Values of one feature whose counts are added up together.
 SHARD = 256
+# The usual class frequencies count as this many words in each feature value's table.
+PRIOR = 20
 # Words that go through the softmax at once.
 _BLOCK = 1 << 14
 RATE = 0.5
@@ -76,13 +78,13 @@ def _contexts(part: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each class follows each feature value within a task, packed by shard."""
-    counts = np.zeros(FEATURES * BUCKETS * CLASSES, dtype=np.int64)
+    counts = np.zeros((FEATURES, BUCKETS * CLASSES), dtype=np.int64)
     for batch in batches:
         data, _ = utf8(batch["text"])
         for part in words(batch["text"], lower=True):
             label, keys, _ = _contexts(part, data)
             for i in range(FEATURES):
-                counts += np.bincount((i * BUCKETS + keys[i]) * CLASSES + label, minlength=len(counts))
+                counts[i] += np.bincount(keys[i] * CLASSES + label, minlength=BUCKETS * CLASSES)
     shards = counts.reshape(-1, SHARD * CLASSES)
     part = TaskContext.get().partitionId()
     yield pa.RecordBatch.from_arrays(
@@ -105,14 +107,22 @@ class ClassModel:
     def __init__(self, counts: np.ndarray):
         usual = counts[0].sum(axis=0) + 1.0
         usual /= usual.sum()
-        smooth = (counts + 20 * usual) / (counts.sum(axis=2, keepdims=True) + 20)
+        seen = counts.sum(axis=2, keepdims=True) + PRIOR
+        smooth = (counts + PRIOR * usual) / seen
         self.tables = np.log(smooth / usual).astype(np.float32)
         self.usual = np.log(usual).astype(np.float32)
+        self.seen = seen[:, :, 0].astype(np.float32)
         self.weights = np.full(FEATURES, 1 / FEATURES, dtype=np.float32)
         self.bias = np.zeros(CLASSES, dtype=np.float32)
 
-    def _softmax(self, keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def _softmax(self, keys: np.ndarray, counted: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Feature values and class probabilities; without each word's own count if ``counted`` gives its class."""
         found = [self.tables[i][keys[i]] for i in range(FEATURES)]
+        if counted is not None:
+            at = np.arange(len(counted)), counted
+            for i, values in enumerate(found):
+                count = np.exp(values[at] + self.usual[counted]) * self.seen[i][keys[i]]
+                values[at] += np.log(np.maximum(count - 1, PRIOR * np.exp(self.usual[counted])) / count)
         score = self.usual + self.bias + sum(w * f for w, f in zip(self.weights, found))
         chance = np.exp(score)
         return found, chance / chance.sum(axis=1, keepdims=True)
@@ -126,9 +136,9 @@ class ClassModel:
         return np.concatenate(out)
 
     def learn(self, label: np.ndarray, keys: np.ndarray) -> None:
-        """A gradient step on each block of words."""
+        """A gradient step on each block of words, which the tables have counted."""
         for at in range(0, len(label), _BLOCK):
-            found, chance = self._softmax(keys[:, at : at + _BLOCK])
+            found, chance = self._softmax(keys[:, at : at + _BLOCK], label[at : at + _BLOCK])
             miss = -chance
             miss[np.arange(len(miss)), label[at : at + _BLOCK]] += 1
             slopes = [float(np.einsum("tc,tc->", miss, f)) / len(miss) for f in found]
