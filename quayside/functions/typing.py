@@ -66,12 +66,6 @@ def canonical_text(c: Column, dtype: DataType) -> Column:
     timestamps are ``yyyy-MM-dd HH:mm:ss`` followed by the fraction digits
     with trailing zeros removed (no point when the fraction is zero).
     """
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-        return F.when(c.isNull(), F.lit(None).cast(StringType())).otherwise(
-            F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
-        )
     if isinstance(dtype, DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast(StringType())

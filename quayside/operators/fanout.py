@@ -17,7 +17,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.operators.pipeline import check_view_name
 
@@ -63,50 +62,7 @@ def for_each(
     except Exception as exc:
         if "AGGREGATE_FUNCTION_MIXED_OUTER_LOCAL_REFERENCES" not in str(exc):
             raise
-        return for_each_bound(spark, parents, child_sql, keep_unmatched=keep_unmatched)
-
-
-def for_each_bound(
-    spark: SparkSession,
-    parents: DataFrame,
-    child_sql: str,
-    cap: int = DEFAULT_KEY_CAP,
-    keep_unmatched: bool = True,
-) -> DataFrame:
-    """Run ``child_sql`` once per parent row with the row's values as typed parameters.
-
-    This serves child queries a lateral join cannot express, such as an
-    aggregate over a product of parent and child columns.  Each ``{col}``
-    becomes a named parameter bound to the parent's value (never pasted into
-    the text).  The parent set must be bounded: more than ``cap`` rows is an
-    error, and no row is ever dropped.  Parent values are added to each
-    child row as typed literals; a parent whose child returns no row keeps
-    one row with NULL child columns when ``keep_unmatched``.
-    """
-    names = set(_PLACEHOLDER.findall(child_sql))
-    unknown = names - set(parents.columns)
-    if unknown:
-        raise FanoutError(f"child query refers to unknown parent column(s) {sorted(unknown)}")
-    rows = parents.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise FanoutError(f"more than {cap} parent rows; the per-row child query is capped")
-    marked = _PLACEHOLDER.sub(lambda m: f":{m.group(1)}", child_sql)
-    result = None
-    for row in rows:
-        values = row.asDict()
-        child = spark.sql(marked, args={k: values[k] for k in names})
-        parent_cols = [F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in parents.schema.fields]
-        part = child.select(*parent_cols, *[F.col(f"`{c}`") for c in child.columns])
-        if keep_unmatched:
-            marker = child.select(F.lit(1).alias("__m")).limit(1)
-            no_child = spark.range(1).select(F.lit(1).alias("__m")).join(marker, "__m", "left_anti")
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in child.schema.fields]
-            part = part.unionByName(no_child.select(*parent_cols, *nulls))
-        result = part if result is None else result.unionByName(part)
-    if result is None:
-        child = spark.sql(marked, args={k: None for k in names})
-        result = spark.createDataFrame([], StructType(parents.schema.fields + child.schema.fields))
-    return result
+        raise FanoutError("an aggregate of the child query mixes parent and child columns; move the parent's out of it") from exc
 
 
 def view_name_for(prefix: str, key: object) -> str:

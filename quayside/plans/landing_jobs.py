@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quayside.functions.sketches import approx_distinct
 from quayside.operators.datasets import copy_dataset, move_dataset
 from quayside.operators.fanout import for_each, read_by_key
-from quayside.operators.joins import bounded_broadcast
 from quayside.operators.pipeline import Step, run_chain
 from quayside.plans.tables import table
 from quayside.sinks.files import write_by_key, write_dataset
@@ -229,7 +228,7 @@ def approx_staff_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_landing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing channel codes the channel master does not know, with their line counts."""
     codes = typed_rows(spark, data_dir).filter(F.col("channel_code").isNotNull())
-    master = bounded_broadcast(table(spark, data_dir, "channels").select("channel_code").distinct())
+    master = table(spark, data_dir, "channels").select("channel_code").distinct()
     return codes.join(master, "channel_code", "left_anti").groupBy("channel_code").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -326,7 +325,7 @@ def premium_daily_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, typed, joined, channels = ws.view("raw"), ws.view("typed"), ws.view("joined"), ws.view("channels")
     out = ws.path("daily_region_totals")
     steps = [
-        Step("channels", source=lambda s: bounded_broadcast(table(s, data_dir, "channels")), view=channels),
+        Step("channels", source=lambda s: table(s, data_dir, "channels"), view=channels),
         Step("raw", source=lambda s: landing_rows(read_landing_lines(s, data_dir), keep=("file_path",)), view=raw),
         Step(
             "typed",

@@ -1,7 +1,7 @@
 """Dated and parameterised loads of the landing zone, and run-parameter resolution.
 
-A daily load reads one business date's landing folder, named by a run
-parameter in its path, and replaces only that date's partition of the typed
+A daily load reads the landing files of one business date, named by a run
+parameter, and replaces only that date's partition of the typed
 dataset, so re-running a date never duplicates it.
 """
 
@@ -11,7 +11,7 @@ import re
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.typing import is_real_yyyymmdd
@@ -20,16 +20,16 @@ from quayside.plans.tables import table
 from quayside.sinks.files import write_dataset
 from quayside.sources.landing import (
     LANDING_FIELDS,
+    LANDING_SCHEMA,
+    landing_rows,
     non_blank,
     read_landing_files,
     read_landing_lines,
     typed_landing,
 )
-from quayside.workspace import Workspace, path_exists, write_small_text
+from quayside.workspace import Workspace, list_data_files, path_exists, write_small_text
 
-# Landing folder of one business date; ${date} is substituted from the run parameters.
-LANDING_FOLDER_TEMPLATE = "/landing/premium/${date}/"
-# Partition of the typed dataset that a date's load replaces.
+# Partition of the typed dataset that a date's load replaces; ${date} is substituted from the run parameters.
 PARTITION_TEMPLATE = "biz_date=${date}"
 TYPED_WITH_DATE_SCHEMA = (
     "channel_code STRING, record_no STRING, amount DECIMAL(18,2), event_time TIMESTAMP, "
@@ -47,48 +47,36 @@ def substitute(template: str, params: Mapping[str, Any]) -> str:
     return re.sub(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}", sub, template)
 
 
-def _date_folder_lines(spark: SparkSession, data_dir: str, dates: list[str]) -> DataFrame:
-    """Lines of the files the listing dates to ``dates`` inside each date's folder.
+def _lines_of_dates(spark: SparkSession, data_dir: str, dates: list[str]) -> DataFrame:
+    """Lines of the files that the listing dates to ``dates``, wherever the files lie."""
+    files = read_landing_files(spark, data_dir).filter(F.col("biz_date").isin(dates)).select("file_path", "biz_date")
+    return read_landing_lines(spark, data_dir).join(files, "file_path")
 
-    The listing keeps the files of those dates that sit in their date's
-    folder; lines are matched to them with a join on the file path (the
-    listing side is small).  For a single date the folder prefix is also
-    pushed into the Parquet scan as a ``StartsWith`` filter, so row groups of
-    other folders are skipped.
-    """
-    prefix, _, suffix = LANDING_FOLDER_TEMPLATE.partition("${date}")
-    folder = F.concat(F.lit(prefix), F.col("biz_date"), F.lit(suffix))
-    files = (
-        read_landing_files(spark, data_dir)
-        .filter(F.col("biz_date").isin(dates) & F.col("file_path").startswith(folder))
-        .select("file_path", "biz_date")
-    )
-    lines = read_landing_lines(spark, data_dir)
-    if len(dates) == 1:
-        lines = lines.filter(F.col("file_path").startswith(substitute(LANDING_FOLDER_TEMPLATE, {"date": dates[0]})))
-    return lines.join(files, "file_path")
+
+def _partition_files(spark: SparkSession, out: str, dates: list[str]) -> dict[str, set[str]]:
+    """Data files in the ``biz_date`` partition of each of the ``dates`` that has one."""
+    folders = {d: f"{out}/{substitute(PARTITION_TEMPLATE, {'date': d})}" for d in dates}
+    return {d: set(list_data_files(spark, folder)) for d, folder in folders.items() if path_exists(spark, folder)}
 
 
 def load_landing_dates(spark: SparkSession, data_dir: str, out: str, dates: list[str]) -> None:
-    """Load the dates' landing folders into their ``biz_date`` partitions of ``out``.
+    """Load the dates' landing files into their ``biz_date`` partitions of ``out``.
 
-    Dynamic partition overwrite replaces exactly the partitions of the dates
-    loaded, so loading a date again replaces it instead of duplicating it.
+    Each date's partition is replaced as a whole, so loading a date again
+    never duplicates it, and a date that has no line any more keeps no row.
     Every date is checked before anything is read or written.
     """
     checked = [check_yyyymmdd(d) for d in dates]
     if not checked:
         return
-    rows = typed_landing(_date_folder_lines(spark, data_dir, checked), keep=("biz_date",))
-    write_dataset(
-        rows.select(*LANDING_FIELDS, "biz_date"),
-        out,
-        "parquet",
-        mode="overwrite",
-        partition_by=["biz_date"],
-        dynamic_partitions=True,
-        balance=len(checked) > 1,
-    )
+    before = _partition_files(spark, out, checked)
+    rows = typed_landing(_lines_of_dates(spark, data_dir, checked), keep=("biz_date",)).select(*LANDING_FIELDS, "biz_date")
+    write_dataset(rows, out, "parquet", mode="overwrite", partition_by=["biz_date"], dynamic_partitions=True, balance=True)
+    # Dynamic overwrite leaves the partitions of dates without a line as they were.
+    after = _partition_files(spark, out, list(before))
+    for date in (d for d, files in before.items() if files & after.get(d, set())):
+        none = spark.createDataFrame([], TYPED_WITH_DATE_SCHEMA).drop("biz_date")
+        write_dataset(none, f"{out}/{substitute(PARTITION_TEMPLATE, {'date': date})}", "parquet", mode="overwrite")
 
 
 def load_landing_date(spark: SparkSession, data_dir: str, out: str, params: Mapping[str, Any]) -> DataFrame:
@@ -106,16 +94,9 @@ def load_landing_date(spark: SparkSession, data_dir: str, out: str, params: Mapp
     return spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(out).filter(F.col("biz_date") == F.lit(date))
 
 
-def dated_landing_load(spark: SparkSession, data_dir: str, params: Mapping[str, Any] | None = None) -> DataFrame:
-    """One business date's landing folder loaded into its partition.
-
-    Without an explicit date, the earliest business date in the listing is used.
-    """
-    ws = Workspace(spark, "dated-load")
-    if not params or "date" not in params:
-        first = read_landing_files(spark, data_dir).agg(F.min("biz_date")).first()[0]
-        params = {"date": first, **(params or {})}
-    return load_landing_date(spark, data_dir, ws.path("typed_by_date"), params)
+def dated_landing_load(spark: SparkSession, data_dir: str, params: Mapping[str, Any]) -> DataFrame:
+    """The landing files of the business date that ``params`` names, loaded into that date's partition."""
+    return load_landing_date(spark, data_dir, Workspace(spark, "dated-load").path("typed_by_date"), params)
 
 
 def listed_dates(spark: SparkSession, data_dir: str) -> list[str]:
@@ -129,11 +110,6 @@ def listed_dates(spark: SparkSession, data_dir: str) -> list[str]:
     return [r[0] for r in rows if r[0] is not None]
 
 
-def loaded_dates(spark: SparkSession, out: str, dates: list[str]) -> list[str]:
-    """The ``dates`` that have a ``biz_date`` partition folder in ``out``."""
-    return [d for d in dates if path_exists(spark, f"{out}/{substitute(PARTITION_TEMPLATE, {'date': d})}")]
-
-
 def backfill(
     spark: SparkSession, data_dir: str, out: str, dates: list[str], stop_after: int | None = None, batch: int | None = None
 ) -> list[str]:
@@ -162,32 +138,26 @@ def dated_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_append_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each business date's batch in date order; dataset rows after each append.
-
-    The extract is parsed and typed once into a staging folder partitioned by
-    business date; each append then reads only its date's partition, so the
-    loop over dates never re-scans the whole landing zone.  The rows each
-    append writes are counted by the append job itself (an observed metric),
-    the running total is written after every append as a one-line pipe text
-    file, and a final count of the dataset must equal the total.
+    """Append each business date's text rows in date order; dataset rows after each append.
+
+    The extract is parsed once into a staging folder partitioned by business
+    date, so the loop over dates never scans the whole landing zone again; the
+    staged copy is removed at the end.  A batch keeps its seven fields as they
+    are written.  After every append the dataset is counted, which reads file
+    footers only, and the count is written as a one-line text file.
     """
     ws = Workspace(spark, "append")
-    out = ws.path("appended")
-    staged = ws.path("batches")
-    load_landing_dates(spark, data_dir, staged, listed_dates(spark, data_dir))
-    # Batches are the dates whose files hold at least one record.
-    dates = loaded_dates(spark, staged, listed_dates(spark, data_dir))
+    out, staged = ws.path("appended"), ws.path("batches")
+    files = read_landing_files(spark, data_dir).filter("biz_date IS NOT NULL").select("file_path", "biz_date")
+    lines = read_landing_lines(spark, data_dir).join(files, "file_path")
+    write_dataset(landing_rows(lines, keep=("biz_date",)), staged, "parquet", partition_by=["biz_date"], balance=True)
+    batches = spark.read.schema(f"{LANDING_SCHEMA}, biz_date STRING").parquet(staged)
     report = []
-    total = 0
-    for date in dates:
-        batch = spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(f"{staged}/{substitute(PARTITION_TEMPLATE, {'date': date})}")
-        seen = Observation(f"append_{date}")
-        write_dataset(batch.select(*LANDING_FIELDS).observe(seen, F.count(F.lit(1)).alias("rows")), out, "parquet", mode="append")
-        total += int(seen.get["rows"])
-        write_small_text(spark, ws.path(f"counts/{date}.txt"), f"{total}\n")
-        report.append((date, total))
-    if dates and spark.read.parquet(out).count() != total:
-        raise RuntimeError(f"appended dataset does not hold the {total} rows written")
+    for (date,) in batches.select("biz_date").distinct().orderBy("biz_date").collect():
+        write_dataset(batches.filter(F.col("biz_date") == date).drop("biz_date"), out, "parquet", mode="append")
+        report.append((date, spark.read.schema(LANDING_SCHEMA).parquet(out).count()))
+        write_small_text(spark, ws.path(f"counts/{len(report)}.txt"), f"{report[-1][1]}\n")
+    ws.remove(staged)
     return spark.createDataFrame(report, "biz_date STRING, rows_after BIGINT")
 
 
@@ -199,9 +169,9 @@ def run_param_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_date_loads(spark: SparkSession, data_dir: str, job_name: str = "premium_daily") -> DataFrame:
     """What every daily-load run loads from the folder its effective date names.
 
-    The runs' date folders are read together as one source: runs are joined
-    to per-date line counts, so the work is one pass over the lines however
-    many runs there are.
+    The files of all dates that runs name are read together as one source and
+    counted per date, so the work is one pass over those lines however many
+    runs there are.
     """
     params = table(spark, data_dir, "run_params")
     runs = params.filter(F.col("job_name") == job_name).select("run_id").distinct()
@@ -209,9 +179,11 @@ def run_date_loads(spark: SparkSession, data_dir: str, job_name: str = "premium_
         "run_id", F.col("param_value").alias("biz_date")
     )
     per_run = runs.join(dates, "run_id", "left")
+    files = read_landing_files(spark, data_dir).select("file_path", "biz_date")
+    named = files.join(dates.select("biz_date").distinct(), "biz_date", "left_semi")
     lines_per_date = (
         non_blank(read_landing_lines(spark, data_dir))
-        .join(read_landing_files(spark, data_dir).select("file_path", "biz_date"), "file_path")
+        .join(named, "file_path")
         .groupBy("biz_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sketches import HLL_LG_BUCKETS
 from quayside.operators.columns import stringify
-from quayside.operators.joins import bounded_broadcast
 from quayside.operators.pipeline import sql_step
 from quayside.plans.tables import table
 
@@ -58,7 +57,7 @@ def approx_policies_per_channel(spark: SparkSession, data_dir: str) -> DataFrame
 CHANNEL_AMOUNT_STATS_SQL = """
 SELECT channel_code,
        count(amount) AS n,
-       CAST(avg(amount) AS DOUBLE) AS mean,
+       avg(CAST(amount AS DOUBLE)) AS mean,
        stddev_samp(amount) AS stddev,
        var_samp(amount) AS variance
 FROM {premium_entries}
@@ -253,7 +252,7 @@ GROUP BY c.region, c.channel_type
 
 def entry_channel_region(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = {"premium_entries": table(spark, data_dir, "premium_entries"),
-              "channels": bounded_broadcast(table(spark, data_dir, "channels"))}
+              "channels": table(spark, data_dir, "channels")}
     return sql_step(spark, ENTRY_CHANNEL_REGION_SQL, frames=frames)
 
 
@@ -356,9 +355,11 @@ def product_totals_having(spark: SparkSession, data_dir: str) -> DataFrame:
 RIDER_COUNTS_SQL = """
 SELECT rider, count(1) AS entries
 FROM (
-  SELECT explode(from_json(attrs, 'riders ARRAY<STRING>').riders) AS rider
-  FROM {premium_entries}
-  WHERE attrs IS NOT NULL
+  SELECT explode(CASE WHEN size(parsed) = 1 THEN parsed[0].riders END) AS rider
+  FROM (
+    SELECT from_json(concat('[', attrs, ']'), 'ARRAY<STRUCT<riders: ARRAY<STRING>>>') AS parsed
+    FROM {premium_entries}
+  )
 )
 GROUP BY rider
 """
@@ -374,9 +375,16 @@ def rider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, RIDER_COUNTS_SQL, "premium_entries")
 
 
+# In brackets, text after a complete object makes the whole invalid or a second element.
 POLICY_TERMS_FROM_JSON_SQL = """
 SELECT entry_id, j.term AS term, j.pay AS pay
-FROM (SELECT entry_id, from_json(attrs, 'term INT, pay STRING') AS j FROM {premium_entries})
+FROM (
+  SELECT entry_id, CASE WHEN size(parsed) = 1 THEN parsed[0] END AS j
+  FROM (
+    SELECT entry_id, from_json(concat('[', attrs, ']'), 'ARRAY<STRUCT<term: INT, pay: STRING>>') AS parsed
+    FROM {premium_entries}
+  )
+)
 """
 POLICY_TERMS_FROM_JSON_ORACLE = """
 SELECT entry_id,

@@ -7,6 +7,7 @@ column of lines), so parsing stays inside the JVM and whole-stage codegen.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,12 +99,13 @@ def parse_lines(
 def field_count(line: Column, dialect: Dialect = PIPE) -> Column:
     """Number of fields in a line after quote handling.
 
-    Quoted sections are removed first (possessive quantifiers keep the regex
-    linear on very long fields), then the remaining delimiters are counted.
+    Fields that begin with a quote are emptied first (possessive quantifiers
+    keep the regex linear on very long ones), then the remaining delimiters are
+    counted.  A quote inside a field is a plain character.
     """
     q = dialect.quote
-    quoted = f"{q}(?:[^{q}]++|{q}{q})*+{q}"
+    quoted = f"(^|{re.escape(dialect.sep)}){q}(?:[^{q}]++|{q}{q})*+{q}"
     # Only lines holding a quote character pay for the regular expression.
-    stripped = F.when(F.instr(line, q) > 0, F.regexp_replace(line, quoted, "")).otherwise(line)
+    stripped = F.when(F.instr(line, q) > 0, F.regexp_replace(line, quoted, "$1")).otherwise(line)
     sep_char = dialect.sep
     return (F.length(stripped) - F.length(F.replace(stripped, F.lit(sep_char), F.lit(""))) + 1).cast("int")

@@ -20,6 +20,13 @@ from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
 from quayside.plans import monitoring as mon
 
+
+def first_date(spark, data_dir):
+    """The dated load of the earliest listed date."""
+    dates = runs.listed_dates(spark, data_dir)
+    return runs.dated_landing_load(spark, data_dir, {"date": dates[0]})
+
+
 JOBS = [
     (lj.landing_text_read, lref.LANDING_TEXT_READ_ORACLE),
     (lj.landing_key_fanout, lref.LANDING_KEY_FANOUT_ORACLE),
@@ -40,7 +47,7 @@ JOBS = [
     (lj.landing_dialect_roundtrip, lref.LANDING_TYPED_LOAD_ORACLE),
     (lj.publish_landing_text_table, lref.LANDING_TYPED_LOAD_ORACLE),
     (lj.premium_daily_chain, lref.PREMIUM_DAILY_CHAIN_ORACLE),
-    (runs.dated_landing_load, lref.DATED_LANDING_LOAD_ORACLE),
+    (first_date, lref.DATED_LANDING_LOAD_ORACLE),
     (runs.dated_load_rerun, lref.DATED_LOAD_RERUN_ORACLE),
     (runs.landing_append_parquet, lref.LANDING_APPEND_PARQUET_ORACLE),
     (runs.run_param_resolve, lref.RUN_PARAM_RESOLVE_ORACLE),

@@ -111,26 +111,13 @@ def test_read_only_folders_parents_name(spark, scratch):
     assert "dynamicpruning" in plan.lower()
 
 
-def test_child_aggregate_mixing_parent_and_child_columns(spark):
-    spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "k STRING, x DOUBLE").createOrReplaceTempView("ops_mixed_child")
-    parents = spark.createDataFrame([("a", 2.0), ("b", 10.0), ("z", 1.0), (None, 5.0)], "k STRING, w DOUBLE")
-    got = {(r["k"], r["w"]): (r["n"], r["s"]) for r in for_each(
-        spark, parents, "SELECT count(1) AS n, sum(x * {w}) AS s FROM ops_mixed_child WHERE k = {k}", "ops_mixed_parents"
-    ).collect()}
-    assert got == {("a", 2.0): (2, 6.0), ("b", 10.0): (1, 30.0), ("z", 1.0): (0, None), (None, 5.0): (0, None)}
-
-
-def test_per_row_child_keeps_parents_without_rows_and_is_capped(spark):
-    from quayside.operators.fanout import for_each_bound
-
-    spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k STRING, x DOUBLE").createOrReplaceTempView("ops_rows_child")
-    parents = spark.createDataFrame([("a",), ("z",)], "k STRING")
-    got = sorted(
-        (r["k"], r["x"]) for r in for_each_bound(spark, parents, "SELECT x FROM ops_rows_child WHERE k = {k}").collect()
-    )
-    assert got == [("a", 1.0), ("a", 2.0), ("z", None)]
-    with pytest.raises(FanoutError):
-        for_each_bound(spark, parents, "SELECT x FROM ops_rows_child WHERE k = {k}", cap=1)
+def test_child_aggregate_mixing_parent_and_child_columns_is_refused(spark):
+    spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k STRING, x DOUBLE").createOrReplaceTempView("ops_mixed_child")
+    parents = spark.createDataFrame([("a", 2.0), ("z", 1.0)], "k STRING, w DOUBLE")
+    with pytest.raises(FanoutError, match="mixes parent and child columns"):
+        for_each(spark, parents, "SELECT sum(x * {w}) AS s FROM ops_mixed_child WHERE k = {k}", "ops_mixed_parents")
+    moved = for_each(spark, parents, "SELECT {w} * s AS s FROM (SELECT sum(x) AS s FROM ops_mixed_child WHERE k = {k})", "ops_mixed_parents")
+    assert {r["k"]: r["s"] for r in moved.collect()} == {"a": 6.0, "z": None}
 
 
 def test_child_top_k_per_parent_through_the_lateral_join(spark):

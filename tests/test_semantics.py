@@ -5,7 +5,7 @@ import pytest
 from quayside.operators.fanout import view_name_for
 from quayside.operators.params import ParameterError
 from quayside.operators.pipeline import check_view_name, load_sql, sql_file_step
-from quayside.plans.landing_runs import LANDING_FOLDER_TEMPLATE, substitute
+from quayside.plans.landing_runs import PARTITION_TEMPLATE, substitute
 from quayside.sinks.files import SinkError, write_dataset
 
 
@@ -15,9 +15,9 @@ def test_unknown_sink_format_raises_before_writing(spark, scratch):
 
 
 def test_path_template_needs_every_parameter():
-    assert substitute(LANDING_FOLDER_TEMPLATE, {"date": "20240105"}) == "/landing/premium/20240105/"
+    assert substitute(PARTITION_TEMPLATE, {"date": "20240105"}) == "biz_date=20240105"
     with pytest.raises(ParameterError):
-        substitute(LANDING_FOLDER_TEMPLATE, {"name": "x"})
+        substitute(PARTITION_TEMPLATE, {"name": "x"})
 
 
 def test_view_names_are_validated_and_derived_safely():

@@ -4,7 +4,6 @@ import os
 
 import duckdb
 
-from quayside.operators.joins import bounded_broadcast
 from quayside.plans.landing_duckdb_sql import TYPED_LANDING_CTE
 from quayside.plans.monitoring import weekly_staff_reach
 
@@ -22,18 +21,3 @@ def test_weekly_staff_reach_within_five_percent(spark, data_root):
     assert set(got) == set(exact)
     for week, n in exact.items():
         assert abs(got[week] - n) <= 0.05 * n
-
-
-def plan(df):
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
-
-
-def test_broadcast_only_below_the_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(bounded_broadcast(small, max_rows=100), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(big.select("k"), max_rows=100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
