@@ -87,18 +87,16 @@ def merge_dataset(
 ) -> DataFrame:
     """Consolidate many small part files of ``src`` into ``files`` files at ``dst``.
 
-    Fewer output files than input partitions uses ``coalesce`` (no shuffle);
-    more uses ``repartition``.  The source is deleted only when asked, only
-    after the output is reconciled, and only if this run created it.
+    The source is read by all executors and shuffled to one task per output
+    file.  It is deleted only when asked, only after the output is reconciled,
+    and only if this run created it.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
     if path_exists(spark, dst):
         raise DatasetError(f"destination already exists: {dst}")
     df = _read(spark, src, fmt)
-    n_in = df.rdd.getNumPartitions()
-    shaped = df.coalesce(files) if files <= n_in else df.repartition(files)
-    shaped.write.format(fmt).mode("errorifexists").save(dst)
+    df.repartition(files).write.format(fmt).mode("errorifexists").save(dst)
     out = _read(spark, dst, fmt)
     written = list_data_files(spark, dst)
     if len(written) > files:
@@ -121,9 +119,10 @@ def export_single_file(
     """Concatenate a text dataset's part files into one file under ``dst``.
 
     Lines keep part-name order, then their order within each part.  Position
-    is captured at the scan (file path, split start, row id), the lines are
-    range-sorted on it in parallel, and only the final write is one task, as
-    one output file requires.  Returns the path of the single file.
+    is captured at the scan (file path, split start, row id); the one task that
+    writes the file sorts on it, spilling to disk where needed, so the order
+    does not depend on where partitions were placed.  Returns the path of the
+    single file.
     """
     if path_exists(spark, dst):
         raise DatasetError(f"destination already exists: {dst}")
@@ -133,8 +132,8 @@ def export_single_file(
         F.col("_metadata.file_block_start").alias("bs"),
         F.monotonically_increasing_id().alias("rid"),
     )
-    ordered = lines.orderBy("fp", "bs", "rid").select("value")
-    ordered.coalesce(1).write.mode("errorifexists").text(dst)
+    ordered = lines.repartition(1).sortWithinPartitions("fp", "bs", "rid").select("value")
+    ordered.write.mode("errorifexists").text(dst)
     files = list_data_files(spark, dst)
     if len(files) != 1:
         raise DatasetError(f"expected exactly one output file, found {len(files)}")

@@ -3,7 +3,8 @@
 A step runs in this order: source, view over the source, post-load SQL
 (``process``) over earlier views, a view over the result, then the sink.
 Views are lazy, so a chain of steps is one Catalyst plan per sink and the
-optimizer sees through every step.  A failure is re-raised naming its step.
+optimizer sees through every step.  A failure is re-raised naming its step and,
+if it came up while data was written, the earlier steps that ran along with it.
 """
 
 from __future__ import annotations
@@ -20,11 +21,16 @@ _VIEW = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 class StepFailed(RuntimeError):
-    """A chain step failed; ``step`` names it and the cause is chained."""
+    """A chain step failed; ``step`` names it and the cause is chained.
 
-    def __init__(self, step: str, cause: BaseException):
-        super().__init__(f"step {step!r} failed: {cause}")
-        self.step = step
+    ``ran`` names the earlier steps whose views were computed by this one; the
+    cause of an error in the data may lie in any of them.
+    """
+
+    def __init__(self, step: str, cause: BaseException, ran: list[str] | None = None):
+        self.step, self.ran = step, ran or []
+        within = f" while it ran {', '.join(map(repr, self.ran))}" if self.ran else ""
+        super().__init__(f"step {step!r} failed{within}: {cause}")
 
 
 def check_view_name(name: str) -> str:
@@ -83,12 +89,20 @@ class Step:
     sink: Callable[[DataFrame], Any] | None = None
 
 
+def _steps_within(df: DataFrame, earlier: list[Step]) -> list[str]:
+    """The earlier steps whose views ``df`` reads, directly or through other views."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    views = {s.name: [v for v in (s.view, s.result_view) if v] for s in earlier}
+    return [name for name, own in views.items() if any(re.search(rf"\b{v}\b", plan, re.IGNORECASE) for v in own)]
+
+
 def run_chain(
     spark: SparkSession, steps: list[Step], params: Mapping[str, Any] | None = None
 ) -> dict[str, DataFrame]:
     """Run steps in order in one session; return each step's result by name."""
     results: dict[str, DataFrame] = {}
-    for step in steps:
+    for i, step in enumerate(steps):
+        written = None
         try:
             df = step.source(spark) if callable(step.source) else sql_step(spark, step.source, params)
             if step.view:
@@ -98,10 +112,11 @@ def run_chain(
             if step.result_view:
                 df.createOrReplaceTempView(check_view_name(step.result_view))
             if step.sink is not None:
+                written = df
                 step.sink(df)
             results[step.name] = df
         except StepFailed:
             raise
         except Exception as exc:
-            raise StepFailed(step.name, exc) from exc
+            raise StepFailed(step.name, exc, _steps_within(written, steps[:i]) if written is not None else None) from exc
     return results

@@ -38,6 +38,11 @@ LANDING_TEXT_READ_ORACLE = TYPED_LANDING_CTE + f"SELECT {TYPED_COLUMNS} FROM raw
 
 LANDING_TYPED_LOAD_ORACLE = TYPED_LANDING_CTE + f"SELECT {TYPED_COLUMNS} FROM typed"
 
+LANDING_LEDGER_FEED_ORACLE = TYPED_LANDING_CTE + """
+SELECT channel_code, record_no AS source_record, amount, event_time AS booked_at, empno, product_code, remark AS note
+FROM typed
+"""
+
 LANDING_VALIDATED_LOAD_ORACLE = TYPED_LANDING_CTE + f"""
 SELECT {TYPED_COLUMNS} FROM typed
 WHERE n_fields = 7 AND channel_code IS NOT NULL AND record_no IS NOT NULL AND event_time IS NOT NULL

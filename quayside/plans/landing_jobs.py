@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sketches import approx_distinct
+from quayside.operators.columns import ColumnSpec, apply_columns
 from quayside.operators.datasets import copy_dataset, move_dataset
 from quayside.operators.fanout import for_each, read_by_key
 from quayside.operators.pipeline import Step, run_chain
@@ -14,6 +15,7 @@ from quayside.sinks.files import write_by_key, write_dataset
 from quayside.sinks.tables import publish_external_table
 from quayside.sources.delimited import CSV_WITH_HEADER, PIPE, read_delimited
 from quayside.sources.landing import (
+    EVENT_TIME_PATTERN,
     LANDING_FIELDS,
     landing_rows,
     line_checks,
@@ -31,6 +33,17 @@ TYPED_LANDING_SCHEMA = (
     "empno STRING, product_code STRING, remark STRING"
 )
 
+# Landing fields under the names and types that the ledger import takes.
+LEDGER_FEED_COLUMNS = [
+    ColumnSpec("channel_code"),
+    ColumnSpec("record_no", alias="source_record"),
+    ColumnSpec("amount", dtype="decimal(18,2)"),
+    ColumnSpec("event_time", alias="booked_at", dtype="timestamp", fmt=EVENT_TIME_PATTERN),
+    ColumnSpec("empno"),
+    ColumnSpec("product_code"),
+    ColumnSpec("remark", alias="note"),
+]
+
 
 def typed_rows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed landing rows of every non-blank landed line, repeats kept."""
@@ -88,6 +101,12 @@ def landing_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def landing_ledger_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows as Parquet under the column names of the ledger import."""
+    rows = apply_columns(landing_rows(read_landing_lines(spark, data_dir)), LEDGER_FEED_COLUMNS)
+    return spark.read.parquet(write_dataset(rows, Workspace(spark, "ledger-feed").path("feed"), "parquet"))
+
+
 def validate_landing(spark: SparkSession, data_dir: str, out: str) -> tuple[str, str]:
     """Check every line once and write valid and rejected lines side by side.
 
@@ -148,12 +167,13 @@ def landing_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose event date is two or more days before their file's business date."""
-    rows = typed_rows_with_date(spark, data_dir)
     days = F.datediff(F.try_to_date(F.col("biz_date"), "yyyyMMdd"), F.to_date("event_time"))
-    late = rows.filter(F.col("event_time").isNotNull()).withColumn("days_late", days).filter(F.col("days_late") >= 2)
-    return late.groupBy("biz_date", "channel_code").agg(
-        F.count(F.lit(1)).alias("late_lines"), F.max("days_late").cast("int").alias("max_days_late")
+    rows = typed_rows_with_date(spark, data_dir).withColumn("days_late", days)
+    # Late rows are counted rather than filtered, as a filter on a parsed field parses each line again.
+    totals = rows.groupBy("biz_date", "channel_code").agg(
+        F.count_if(F.col("days_late") >= 2).alias("late_lines"), F.max("days_late").cast("int").alias("max_days_late")
     )
+    return totals.filter("late_lines > 0")
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,33 +245,40 @@ def approx_staff_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _landed_codes(spark: SparkSession, data_dir: str, *totals: Column) -> DataFrame:
+    """``totals`` per channel code of the extract, without the rows that have none.
+
+    Rows without a code are dropped as a group, after the aggregation: a filter
+    on a parsed field would move to the scan and parse each line again.
+    """
+    codes = typed_rows(spark, data_dir).groupBy("channel_code").agg(*totals, F.count("channel_code").alias("known"))
+    return codes.filter("known > 0").drop("known")
+
+
 def orphan_landing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing channel codes the channel master does not know, with their line counts."""
-    codes = typed_rows(spark, data_dir).filter(F.col("channel_code").isNotNull())
-    master = table(spark, data_dir, "channels").select("channel_code").distinct()
-    return codes.join(master, "channel_code", "left_anti").groupBy("channel_code").agg(F.count(F.lit(1)).alias("lines"))
+    codes = _landed_codes(spark, data_dir, F.count(F.lit(1)).alias("lines"))
+    return codes.join(table(spark, data_dir, "channels").select("channel_code"), "channel_code", "left_anti")
 
 
 def channel_codes_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel codes of the extract and the ledger, all rows of both, counted per code."""
     landing = typed_rows(spark, data_dir).select("channel_code")
     ledger = table(spark, data_dir, "premium_entries").select("channel_code")
-    both = landing.unionAll(ledger).filter(F.col("channel_code").isNotNull())
-    return both.groupBy("channel_code").agg(F.count(F.lit(1)).alias("rows"))
+    # Counting the codes themselves gives rows without one a total of zero.
+    return landing.unionAll(ledger).groupBy("channel_code").agg(F.count("channel_code").alias("rows")).filter("rows > 0")
 
 
 def channel_codes_except_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing codes classified as also in the ledger ('both') or 'landing_only'.
 
     Both sides are reduced to distinct codes first (map-side partial
-    aggregation, so a hot channel never reaches the join as many rows); the
-    ``intersect`` and ``subtract`` set operations then join one row per code.
+    aggregation, so a hot channel never reaches the join as many rows); one
+    join then gives the intersection and the difference together.
     """
-    landing = typed_rows(spark, data_dir).select("channel_code").filter(F.col("channel_code").isNotNull()).distinct()
-    ledger = table(spark, data_dir, "premium_entries").select("channel_code").distinct()
-    both = landing.intersect(ledger).withColumn("relation", F.lit("both"))
-    only = landing.subtract(ledger).withColumn("relation", F.lit("landing_only"))
-    return both.unionByName(only)
+    ledger = table(spark, data_dir, "premium_entries").select("channel_code").distinct().withColumn("booked", F.lit(True))
+    relation = F.when(F.col("booked"), F.lit("both")).otherwise(F.lit("landing_only"))
+    return _landed_codes(spark, data_dir).join(ledger, "channel_code", "left").select("channel_code", relation.alias("relation"))
 
 
 def landing_vs_ledger_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,12 +288,7 @@ def landing_vs_ledger_by_channel(spark: SparkSession, data_dir: str) -> DataFram
     channel and side is shuffled into the join.
     """
     zero = F.lit(0).cast("decimal(28,2)")
-    landing = (
-        typed_rows(spark, data_dir)
-        .filter(F.col("channel_code").isNotNull())
-        .groupBy("channel_code")
-        .agg(F.coalesce(F.sum("amount"), zero).alias("landing_sum"))
-    )
+    landing = _landed_codes(spark, data_dir, F.coalesce(F.sum("amount"), zero).alias("landing_sum"))
     # Every ledger code is present; only posted rows count towards its total.
     ledger = (
         table(spark, data_dir, "premium_entries")

@@ -13,7 +13,7 @@ from quayside.sinks.files import write_dataset
 from quayside.workspace import Workspace
 
 # Per sending system: files delivered, re-deliveries, files landed after the
-# morning following their business date, files without records, and the
+# morning (noon) following their business date, files without records, and the
 # largest delay in days.  Lines are counted per file before the join.
 FILE_ARRIVAL_REPORT_SQL = """
 WITH per_file AS (
@@ -21,13 +21,14 @@ WITH per_file AS (
   FROM {landing_lines} GROUP BY file_path
 ), listed AS (
   SELECT f.sender, f.delivery, coalesce(p.lines, 0) AS lines,
-         datediff(to_date(f.landed_at), try_to_date(f.biz_date, 'yyyyMMdd')) AS delay_days
+         datediff(to_date(f.landed_at), try_to_date(f.biz_date, 'yyyyMMdd')) AS delay_days,
+         f.landed_at > CAST(try_to_date(f.biz_date, 'yyyyMMdd') AS TIMESTAMP_NTZ) + INTERVAL '36' HOUR AS late
   FROM {landing_files} f LEFT JOIN per_file p ON f.file_path = p.file_path
 )
 SELECT sender,
        count(1) AS files,
        count_if(delivery = 1) AS redelivered,
-       count_if(delay_days > 1) AS late,
+       count_if(late) AS late,
        count_if(lines = 0) AS empty,
        max(delay_days) AS max_delay_days
 FROM listed GROUP BY sender
@@ -36,10 +37,11 @@ FILE_ARRIVAL_REPORT_ORACLE = """
 WITH per_file AS (SELECT file_path, sum(CASE WHEN line <> '' THEN 1 ELSE 0 END) AS lines FROM landing_lines GROUP BY file_path),
 listed AS (
   SELECT f.sender, f.delivery, coalesce(p.lines, 0) AS lines,
-         CAST(CAST(f.landed_at AS DATE) - CAST(strptime(f.biz_date, '%Y%m%d') AS DATE) AS INTEGER) AS delay_days
+         CAST(CAST(f.landed_at AS DATE) - CAST(strptime(f.biz_date, '%Y%m%d') AS DATE) AS INTEGER) AS delay_days,
+         f.landed_at > strptime(f.biz_date, '%Y%m%d') + INTERVAL 36 HOUR AS late
   FROM landing_files f LEFT JOIN per_file p USING (file_path))
 SELECT sender, count(*) AS files, count(*) FILTER (WHERE delivery = 1) AS redelivered,
-       count(*) FILTER (WHERE delay_days > 1) AS late, count(*) FILTER (WHERE lines = 0) AS empty,
+       count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE lines = 0) AS empty,
        max(delay_days) AS max_delay_days
 FROM listed GROUP BY sender
 """

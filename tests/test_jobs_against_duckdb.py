@@ -31,6 +31,7 @@ JOBS = [
     (lj.landing_text_read, lref.LANDING_TEXT_READ_ORACLE),
     (lj.landing_key_fanout, lref.LANDING_KEY_FANOUT_ORACLE),
     (lj.landing_typed_load, lref.LANDING_TYPED_LOAD_ORACLE),
+    (lj.landing_ledger_feed, lref.LANDING_LEDGER_FEED_ORACLE),
     (lj.landing_validated_load, lref.LANDING_VALIDATED_LOAD_ORACLE),
     (lj.landing_quarantine, lref.LANDING_QUARANTINE_ORACLE),
     (lj.daily_channel_totals, lref.DAILY_CHANNEL_TOTALS_ORACLE),

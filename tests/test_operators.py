@@ -142,3 +142,16 @@ def test_stringify_with_rename_and_date_pattern_columns(spark):
     assert [tuple(r) for r in text.collect()] == [("1", "-1.50"), (None, None)]
     dated = apply_columns(df, [ColumnSpec("d", "day", "date", fmt="yyyyMMdd")])
     assert [r["day"] for r in dated.collect()] == [datetime.date(2024, 2, 29), None]
+
+
+def test_error_in_the_data_names_the_lazy_steps_that_ran(spark):
+    steps = [
+        Step("priced", source="SELECT raise_error('no price') AS price", view="chain_priced"),
+        Step("unused", source="SELECT 1 AS one", view="chain_unused"),
+        Step("rounded", source="SELECT concat(price, '') AS price FROM chain_priced", view="chain_rounded"),
+        Step("written", source="SELECT * FROM chain_rounded", sink=lambda df: df.collect()),
+    ]
+    with pytest.raises(StepFailed) as err:
+        run_chain(spark, steps)
+    assert err.value.step == "written" and err.value.ran == ["priced", "rounded"]
+    assert "'priced', 'rounded'" in str(err.value)

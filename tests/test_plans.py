@@ -1,5 +1,11 @@
 """Plan shapes: filters and columns reach the scan, no Python in row paths, bounded broadcasts."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from quayside.operators.datasets import export_single_file
 from quayside.plans import landing_jobs as lj
 from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
@@ -35,3 +41,22 @@ def test_child_query_is_decorrelated_into_a_join(spark, sf_small):
 def test_top20_is_a_take_ordered(spark, sf_small):
     df = lr.largest_entries_top20(spark, sf_small)
     assert "TakeOrderedAndProject" in plan(df)
+
+
+@pytest.mark.parametrize("job", [
+    lj.orphan_landing_codes, lj.channel_codes_union, lj.channel_codes_except_intersect, lj.landing_vs_ledger_by_channel,
+    lj.late_records_report,
+])
+def test_each_landing_line_is_parsed_once(spark, sf_small, job):
+    optimized = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?:from_csv|CsvToStructs|csvtostructs)\(", optimized)) == 1
+
+
+def test_single_file_is_sorted_by_the_task_that_writes_it(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: written.append(self._df))
+    spark.range(5).selectExpr("CAST(id AS STRING)").write.format("text").save(str(tmp_path / "parts"))
+    with pytest.raises(Exception):
+        export_single_file(spark, str(tmp_path / "parts"), str(tmp_path / "one"))
+    p = plan(written[0]).split("\n\n")[0]
+    assert p.index("Sort") < p.index("Exchange")
