@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from quayside.llm.token_counts import SPACE_MARK, pre_tokens
+from quayside.llm.words import slices, utf8
 
 _NORMAL, _BYTE = 1, 6
 # A character without a piece scores this much less than the least likely piece.
@@ -167,15 +168,19 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "
         known: dict[bytes, bytes] = {}
         mark = SPACE_MARK.encode()
         for batch in batches:
-            split = [pre_tokens(text or "") for text in batch["text"].to_pylist()]
-            new = list({word for words in split for word in words} - known.keys())
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list({word for words in split for word in words})
-            known.update(zip(new, vocabulary.encode_words([mark + w.replace(b" ", mark) for w in new])))
-            ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in split]
-            columns = [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids"])
+            # The words of a run of texts are held at once, so runs are cut by bytes, not rows.
+            for first, last in slices(utf8(batch["text"])[1]):
+                part = batch.slice(first, last - first)
+                split = [pre_tokens(text or "") for text in part["text"].to_pylist()]
+                new = list({word for words in split for word in words} - known.keys())
+                if len(known) + len(new) > CACHED_WORDS:
+                    known.clear()
+                    new = list({word for words in split for word in words})
+                known.update(zip(new, vocabulary.encode_words([mark + w.replace(b" ", mark) for w in new])))
+                ids = [b"".join(map(known.__getitem__, words)) for words in split]
+                bounds = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(bounds), pa.int64()), lists], names=["doc_id", "n_pieces", "ids"])
 
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_pieces long, ids array<int>")
 
@@ -185,7 +190,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([vocabulary.decode(ids) for ids in batch["ids"].to_pylist()], pa.string())
+            texts = pa.array([vocabulary.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_pydict({c: batch[c] for c in batch.schema.names} | {"text": texts})
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
