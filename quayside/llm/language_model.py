@@ -52,11 +52,9 @@ def _class_of(last: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (mix(last.astype(np.uint64) << np.uint64(8) | before) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
 
 
-def token_class(token: bytes) -> int:
-    if token == END:
-        return 0
-    last, before = np.array([token[-1]], np.uint64), np.array([token[-2] if len(token) > 1 else 0], np.uint64)
-    return int(_class_of(last, before)[0])
+def token_classes(tokens: list[bytes]) -> np.ndarray:
+    last, before = (np.array([t[-i] if len(t) >= i else 0 for t in tokens], np.uint64) for i in (1, 2))
+    return np.where(np.array([t == END for t in tokens], bool), 0, _class_of(last, before))
 
 
 def _contexts(part: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,8 +206,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = pa.array([token_class(t) for t in batch["token"].to_pylist()], pa.int64())
-            yield batch.append_column("class", own)
+            yield batch.append_column("class", pa.array(token_classes(batch["token"].to_pylist()), pa.int64()))
 
     counts = work.save(token_counts(training, word_tokens).mapInArrow(classify, "token binary, n long, class long"), "words")
     by_class = {r["class"]: (r["n"], r["types"]) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()}
