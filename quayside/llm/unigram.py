@@ -4,11 +4,16 @@ The vocabulary is a double-array trie over bytes, built once and sent to the
 tasks.  Pieces never join two words, so each distinct word is encoded once per
 task, and all new words of a batch go through the trie together: one numpy
 step moves every word on by a byte.  Characters without a piece become bytes.
+
+A BPE file ranks its pieces by merge order and has no probabilities.  These
+are then learned from how often the texts' words use each piece: at first as
+the merges split them, then as the most likely pieces do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from quayside.llm.token_counts import SPACE_MARK, pre_tokens
+from quayside.llm.frequencies import token_counts
+from quayside.llm.token_counts import SPACE_MARK, load_model, pre_tokens
 from quayside.llm.words import slices, utf8
+from quayside.workspace import Workspace
 
 _NORMAL, _BYTE = 1, 6
 # A character without a piece scores this much less than the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose ids a task keeps.
 CACHED_WORDS = 300_000
+# Times that all words are encoded anew to count their pieces, after the merges' split.
+LEARNING_ROUNDS = 2
+# Every piece counts as used this often besides, so that unused ones stay possible.
+PRIOR_COUNT = 0.5
 
 
 @dataclass
@@ -81,8 +92,11 @@ class Vocabulary:
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         pieces = {p.piece.encode(): i for i, p in enumerate(spec.pieces) if p.type == _NORMAL}
+        self.model = model
+        self.ranked = spec.trainer_spec.model_type == spec.trainer_spec.BPE
+        self.normal = np.array(list(pieces.values()))
         self.scores = np.array([p.score for p in spec.pieces])
-        self.unknown = self.scores[list(pieces.values())].min() - UNKNOWN_PENALTY
+        self.unknown = self.scores[self.normal].min() - UNKNOWN_PENALTY
         self.bytes = np.zeros(256, np.int32)
         self.texts = [b""] * len(spec.pieces)
         for text, i in pieces.items():
@@ -93,6 +107,16 @@ class Vocabulary:
                 self.texts[i] = bytes([int(p.piece[3:5], 16)])
         self.trie = build_trie(pieces)
 
+    def with_counts(self, counts: np.ndarray) -> Vocabulary:
+        """The same pieces, scored by the logarithm of their share in ``counts``."""
+        new = copy(self)
+        used = counts[self.normal] + PRIOR_COUNT
+        new.scores = np.zeros(len(self.scores))
+        new.scores[self.normal] = np.log(used / used.sum())
+        new.unknown = new.scores[self.normal].min() - UNKNOWN_PENALTY
+        new.ranked = False
+        return new
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit numbers; words of like length go through the trie together."""
         out: list[bytes] = [b""] * len(words)
@@ -160,13 +184,63 @@ class Vocabulary:
         return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+def _marked(words: list[bytes]) -> list[bytes]:
+    mark = SPACE_MARK.encode()
+    return [mark + w.replace(b" ", mark) for w in words]
+
+
+def _merged(model: bytes) -> Callable[[list[bytes]], list[bytes]]:
+    """Split words as the merges of a BPE file do."""
+
+    def split(words: list[bytes]) -> list[bytes]:
+        encode = load_model(model).encode
+        lead = len(encode("a"))
+        # After a word and a space, a word is split as it is within a text.
+        return [np.array(ids[lead:], "<i4").tobytes() for ids in encode(["a " + w.decode() for w in words], num_threads=1)]
+
+    return split
+
+
+def _count_pieces(words: DataFrame, split: Callable[[list[bytes]], list[bytes]], size: int) -> np.ndarray:
+    """How often the words of ``words(token, n)`` use each of ``size`` pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size)
+        for batch in batches:
+            ids = split(batch["token"].to_pylist())
+            times = np.repeat(batch["n"].to_numpy(), [len(x) // 4 for x in ids])
+            counts += np.bincount(np.frombuffer(b"".join(ids), "<i4"), weights=times, minlength=size)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used].astype(np.int64))], names=["piece", "n"])
+
+    total = np.zeros(size)
+    found = words.mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    total[found["piece"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def learn_scores(texts: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """``vocabulary`` with log probabilities of its pieces in all of ``texts(text)``."""
+    words = Workspace(texts.sparkSession, "piece-scores").save(token_counts(texts, pre_tokens), "words")
+    size = len(vocabulary.scores)
+    learned = vocabulary.with_counts(_count_pieces(words, _merged(vocabulary.model), size))
+    for _ in range(LEARNING_ROUNDS):
+        encode = learned.encode_words
+        learned = learned.with_counts(_count_pieces(words, lambda found, encode=encode: encode(_marked(found)), size))
+    return learned
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``doc_id, n_pieces, ids``; a null text is empty and has no pieces."""
+    """Per row of ``docs``: ``doc_id, n_pieces, ids``; a null text is empty and has no pieces.
+
+    If ``vocabulary`` has merge ranks only, its scores are learned from ``docs`` first.
+    """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    if vocabulary.ranked:
+        vocabulary = learn_scores(texts, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
-        mark = SPACE_MARK.encode()
         for batch in batches:
             # The words of a run of texts are held at once, so runs are cut by bytes, not rows.
             for first, last in slices(utf8(batch["text"])[1]):
@@ -176,7 +250,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "
                 if len(known) + len(new) > CACHED_WORDS:
                     known.clear()
                     new = list({word for words in split for word in words})
-                known.update(zip(new, vocabulary.encode_words([mark + w.replace(b" ", mark) for w in new])))
+                known.update(zip(new, vocabulary.encode_words(_marked(new))))
                 ids = [b"".join(map(known.__getitem__, words)) for words in split]
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))

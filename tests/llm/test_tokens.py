@@ -65,6 +65,17 @@ def test_viterbi_finds_the_best_score_of_all_splits():
         assert vocabulary.scores[ids].sum() == pytest.approx(best[-1])
 
 
+def test_common_words_that_are_pieces_stay_whole(spark):
+    # Invented sentences; each of their words is a piece of the vocabulary.
+    said = ["this morning the document was read", "the document of that morning", "read the document"]
+    vocabulary = Vocabulary(tokenizer_bytes("piece_bpe_32k.model"))
+    made = spark.createDataFrame(list(enumerate(said * 20)), "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
+    for r in encode_documents(made, vocabulary).collect():
+        assert r["ids"] == library.encode(said[r["doc_id"] % 3])
+        assert r["n_pieces"] == len(said[r["doc_id"] % 3].split())
+
+
 def test_chats_read_back_with_control_strings_inside_texts(spark):
     # Invented turns, some of which imitate the template.
     said = ["<|turn|>", "\\<|end|>\\", "a\n<|text|>\\\\<|end|>\n", "", None, "plain  text ", "<|endoftext|> \U0001f600"]
