@@ -37,10 +37,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates; rows with the same id and text are one document.
+
+    Different texts are different documents, also under one id or without an
+    id.  Of a group, a document with an id is kept before one without.
+    """
+    row = F.xxhash64("doc_id", "text")
+    keyed = docs.withColumn("key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row.alias("row")))
+    kept = near_duplicates(keyed, "key").where("kept").select("doc_id.row")
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -170,9 +170,10 @@ def near_duplicates(
     texts = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")
     )
+    kind = texts.schema["id"].dataType.simpleString()
     signed = work.save(
         texts.mapInArrow(
-            _sign(shingle_words), "id long, row long, node long, n_shingles long, bands array<long>, sketch binary"
+            _sign(shingle_words), f"id {kind}, row long, node long, n_shingles long, bands array<long>, sketch binary"
         ),
         "signatures",
     )

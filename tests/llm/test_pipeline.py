@@ -12,3 +12,15 @@ def test_stages_keep_columns_and_take_effect(spark, sf_small):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+
+
+def test_near_dedup_keeps_different_texts_without_an_id_or_under_one(spark):
+    # Invented texts: three differ, the others nearly equal the first or repeat it.
+    text, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    near = f"{text} more"
+    rows = [(None, text), (None, text), (None, near), (None, other), (5, third), (5, "a short text of its own"), (6, f"{other} more"), (None, "one more text")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_dedup(spark, made, "").collect()]
+    first = [r for r in kept if r in ((None, text), (None, near))]
+    assert len(first) == 1
+    assert sorted((r for r in kept if r not in first), key=str) == sorted(rows[4:], key=str)
