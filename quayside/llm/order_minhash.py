@@ -1,8 +1,8 @@
 """Order MinHash fingerprints of texts: sketches that a change of word order changes too.
 
 A text's elements are its runs of ``WORDS`` words, each with the number of its
-occurrence, and are ordered by the run's hash, then that number.  By their hash
-they fall into ``BINS`` bins.  Each bin keeps its ``KEPT`` smallest elements in
+occurrence in the text, and are ordered by the hash of both.  By this hash they
+fall into ``BINS`` bins.  Each bin keeps its ``KEPT`` smallest elements in
 the order in which the text has them, and the hash of
 that tuple is the bin's part of the fingerprint.  Everything runs as
 DataFrame functions; an element is one number, its hash above its place, so
@@ -31,6 +31,30 @@ def _element(hashed: Column, place: Column) -> Column:
     return F.shiftleft(F.shiftright(hashed, PLACE_BITS), PLACE_BITS).bitwiseOR(place.cast("long").bitwiseAND(F.lit(_PLACES)))
 
 
+def _with_numbers(docs: DataFrame, found: str, again: str) -> DataFrame:
+    """``docs`` with the number of its occurrence hashed into each repeated element of the sorted array ``found``.
+
+    A run's first element keeps its hash.  The later ones, set apart as
+    ``again``, lie side by side, so each one's number is its distance from
+    where its run begins there.
+    """
+
+    def repeats(array: str, x: Column, i: Column) -> Column:
+        return (i > 0) & (_hash(x) == _hash(F.get(array, i - 1)))
+
+    opens = f"{again}_opens"
+    docs = docs.withColumn(again, F.filter(found, lambda x, i: repeats(found, x, i)))
+    docs = docs.withColumn(opens, F.array_compact(F.transform(again, lambda x, i: F.when(~repeats(again, x, i), i))))
+
+    def numbered(start: Column, run: Column) -> Column:
+        size = F.coalesce(F.get(opens, run + 1), F.size(again)) - start
+        return F.transform(F.slice(again, start + 1, size), lambda x, i: _element(F.xxhash64(_hash(x), i), x))
+
+    others = F.filter(found, lambda x, i: ~repeats(found, x, i))
+    merged = F.sort_array(F.concat(others, F.flatten(F.transform(opens, numbered))))
+    return docs.withColumn(found, F.when(F.size(again) > 0, merged).otherwise(F.col(found))).drop(again, opens)
+
+
 def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:
     """``docs`` with a column ``name``: an array with the bin and tuple hash of each bin that is not empty.
 
@@ -44,7 +68,7 @@ def with_fingerprint(docs: DataFrame, text_column: str, name: str) -> DataFrame:
     elements = F.transform(
         F.slice(words, F.lit(1), count), lambda word, i: _element(F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WORDS))), i)
     )
-    docs = docs.withColumn(found, F.sort_array(elements)).drop(words)
+    docs = _with_numbers(docs.withColumn(found, F.sort_array(elements)).drop(words), found, f"__{name}_again")
 
     def bin_of(element: Column) -> Column:
         return F.shiftright(element, 64 - BIN_BITS)

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quayside.llm.language_model import score_documents
-from quayside.llm.order_minhash import fingerprint_text, likeness, with_fingerprint
+from quayside.llm.order_minhash import _PLACES, PLACE_BITS, _element, _with_numbers, fingerprint_text, likeness, with_fingerprint
 from quayside.llm.quality import fit_field, keep_good, quality_report
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,6 +28,27 @@ def test_fingerprints_tell_copies_edits_and_new_orders_apart(spark, docs, no_doc
     assert with_fingerprint(no_docs, "text", "own").collect() == []
 
 
+def test_fingerprints_tell_how_often_a_text_repeats_itself(spark):
+    rng = random.Random(4)
+    # Invented passages.
+    a, b = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(2))
+    made = spark.createDataFrame([(f"{a} {a}", " ".join([a] * 5)), (f"{a} {b} {a} {b}", f"{a} {a} {b} {b}")], "a string, b string")
+    prints = with_fingerprint(with_fingerprint(made, "a", "fa"), "b", "fb")
+    number, order = (r[0] for r in prints.select(likeness("fa", "fb")).collect())
+    assert number < 0.4 and order < 0.95
+
+
+def test_occurrences_are_numbered_within_their_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("ab", k=n)) for n in (1, 2, 3, 4, 40, 3000)]
+    made = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.transform(F.split("text", " "), lambda w, i: _element(F.xxhash64(w), i)).alias("e"))
+    made = made.withColumn("e", F.sort_array("e"))
+    for r in _with_numbers(made, "e", "again").collect():
+        places = Counter(x & _PLACES for x in r["e"])
+        assert places == Counter(range(len(r["text"].split())))
+        assert len({x >> PLACE_BITS for x in r["e"]}) == len(r["e"]) and r["e"] == sorted(r["e"])
+
+
 def test_base_counts_match_plain_counts(docs, rows):
     found = {r["doc_id"]: tuple(r)[1:7] for r in quality_report(docs, None).collect()}
     for i, text in rows:
