@@ -9,6 +9,10 @@ often a class follows it than usual, which is counted over the whole corpus;
 the weights of the features and classes are learned by gradient steps on all
 partitions at once, whose results are averaged.
 
+The counts are a distributed table with a row for each distinct context, so
+they grow with the corpus.  Each context is scored once, and the texts look
+its scores up as they do those of words.
+
 The end of a text is a word of its own class.
 """
 
@@ -19,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +32,11 @@ from quayside.workspace import Workspace
 
 CLASSES = 32
 FEATURES = 3
-# Hash values per feature.
-BUCKETS = 1 << 14
-# Values of one feature whose counts are added up together.
-SHARD = 256
-# The usual class frequencies count as this many words in each feature value's table.
+# Bytes of a word's hash that an event keeps.
+HASH_BYTES = 6
+# The usual class frequencies count as this many words after each feature value.
 PRIOR = 20
-# Words that go through the softmax at once.
+# Events that go through the softmax at once.
 _BLOCK = 1 << 14
 RATE = 0.5
 END = b"\n"
@@ -57,141 +58,127 @@ def token_classes(tokens: list[bytes]) -> np.ndarray:
     return np.where(np.array([t == END for t in tokens], bool), 0, _class_of(last, before))
 
 
-def _contexts(part: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class, hashed features and text of every word and end token."""
+def context_events(text: str) -> list[bytes]:
+    """For every word and the end: the hashes of the last word and of the one before it, then its own class."""
+    column = pa.array([text], pa.string())
+    data, _ = utf8(column)
+    (part,) = words(column, lower=True)
     lower = np.arange(256, dtype=np.uint64)
     lower[65:91] += np.uint64(32)
     last = lower[data[part.stops - 1]] if len(part.stops) else np.zeros(0, np.uint64)
     before = lower[data[np.maximum(part.stops - 2, 0)]] if len(part.stops) else np.zeros(0, np.uint64)
     before = np.where(part.stops - part.starts > 1, before, np.uint64(0))
-    ends = part.bounds[1:]
-    label = np.insert(_class_of(last, before), ends, 0)
-    hashes = np.insert(part.hashes, ends, _END_HASH)
-    owner = np.repeat(np.arange(len(ends)), np.diff(part.bounds) + 1)
-    one = np.concatenate([[_END_HASH], hashes[:-1]])
-    two = np.where(one == _END_HASH, _END_HASH, np.concatenate([[_END_HASH], one[:-1]]))
-    keys = np.stack([mix(one), mix(one * np.uint64(3) + mix(two)), mix(two + np.uint64(1))])
-    return label, (keys % np.uint64(BUCKETS)).astype(np.int64), owner
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each class follows each feature value within a task, packed by shard."""
-    counts = np.zeros((FEATURES, BUCKETS * CLASSES), dtype=np.int64)
-    for batch in batches:
-        data, _ = utf8(batch["text"])
-        for part in words(batch["text"], lower=True):
-            label, keys, _ = _contexts(part, data)
-            for i in range(FEATURES):
-                counts[i] += np.bincount(keys[i] * CLASSES + label, minlength=BUCKETS * CLASSES)
-    shards = counts.reshape(-1, SHARD * CLASSES)
-    part = TaskContext.get().partitionId()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(len(shards)), pa.int64()), pa.array([part] * len(shards), pa.int64()), pa.array([s.tobytes() for s in shards], pa.binary())],
-        names=["shard", "part", "counts"],
-    )
+    hashes = np.concatenate([np.full(2, _END_HASH), part.hashes]).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+    label = np.append(_class_of(last, before), 0).astype(np.uint8)
+    events = np.concatenate([hashes[1:], hashes[:-1], label[:, None]], axis=1)
+    return np.ascontiguousarray(events).view(f"V{events.shape[1]}")[:, 0].tolist()
 
 
-def _add_up(keys: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SHARD * CLASSES, dtype=np.int64)
-    for table in tables:
-        for packed in table["counts"]:
-            total += np.frombuffer(packed.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array([keys[0].as_py()], pa.int64()), pa.array([total.tobytes()], pa.binary())], names=["shard", "counts"])
+def _dense(column: pa.Array) -> np.ndarray:
+    """Counts by class from lists of ``count * CLASSES + class``."""
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    packed = column.flatten().to_numpy()
+    out = np.zeros((len(column), CLASSES), np.float32)
+    out[np.repeat(np.arange(len(column)), lengths), packed % CLASSES] = packed // CLASSES
+    return out
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Class counts of each event's features, its class, count in training and in all texts, and its context."""
+    for batch in batches:
+        counts = np.stack([_dense(batch[c]) for c in ("last_counts", "before_counts", "pair_counts")])
+        owner = np.repeat(np.arange(len(batch)), batch["pair_counts"].value_lengths().to_numpy())
+        packed, times = (batch[c].flatten().to_numpy() for c in ("pair_counts", "times"))
+        for at in range(0, len(owner), _BLOCK):
+            part = slice(at, at + _BLOCK)
+            yield counts[:, owner[part]], packed[part] % CLASSES, packed[part] // CLASSES, times[part], batch["context"].take(pa.array(owner[part]))
 
 
 class ClassModel:
-    """Probability of the next word's class: a softmax over weighted feature tables."""
-
-    def __init__(self, counts: np.ndarray):
-        usual = counts[0].sum(axis=0) + 1.0
-        usual /= usual.sum()
-        seen = counts.sum(axis=2, keepdims=True) + PRIOR
-        smooth = (counts + PRIOR * usual) / seen
-        self.tables = np.log(smooth / usual).astype(np.float32)
-        self.usual = np.log(usual).astype(np.float32)
-        self.seen = seen[:, :, 0].astype(np.float32)
+    """Probability of the next word's class: a softmax over weighted features."""
+
+    def __init__(self, usual: np.ndarray):
+        self.usual = ((usual + 1) / (usual + 1).sum()).astype(np.float32)
         self.weights = np.full(FEATURES, 1 / FEATURES, dtype=np.float32)
         self.bias = np.zeros(CLASSES, dtype=np.float32)
 
-    def _softmax(self, keys: np.ndarray, counted: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-        """Feature values and class probabilities; without each word's own count if ``counted`` gives its class."""
-        found = [self.tables[i][keys[i]] for i in range(FEATURES)]
-        if counted is not None:
-            at = np.arange(len(counted)), counted
-            for i, values in enumerate(found):
-                count = np.exp(values[at] + self.usual[counted]) * self.seen[i][keys[i]]
-                values[at] += np.log(np.maximum(count - 1, PRIOR * np.exp(self.usual[counted])) / count)
-        score = self.usual + self.bias + sum(w * f for w, f in zip(self.weights, found))
-        chance = np.exp(score)
+    def _softmax(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Feature values and class probabilities."""
+        found = np.log((counts / self.usual + PRIOR) / (counts.sum(axis=2, keepdims=True) + PRIOR))
+        chance = np.exp(np.log(self.usual) + self.bias + np.tensordot(self.weights, found, 1))
         return found, chance / chance.sum(axis=1, keepdims=True)
 
-    def log_chances(self, label: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each word's class probability."""
-        out = [np.zeros(0, np.float32)]
-        for at in range(0, len(label), _BLOCK):
-            _, chance = self._softmax(keys[:, at : at + _BLOCK])
-            out.append(np.log(chance[np.arange(len(chance)), label[at : at + _BLOCK]]))
-        return np.concatenate(out)
-
-    def learn(self, label: np.ndarray, keys: np.ndarray) -> None:
-        """A gradient step on each block of words, which the tables have counted."""
-        for at in range(0, len(label), _BLOCK):
-            found, chance = self._softmax(keys[:, at : at + _BLOCK], label[at : at + _BLOCK])
-            miss = -chance
-            miss[np.arange(len(miss)), label[at : at + _BLOCK]] += 1
-            slopes = [float(np.einsum("tc,tc->", miss, f)) / len(miss) for f in found]
-            self.bias += RATE * miss.mean(axis=0)
-            self.weights += RATE * np.array(slopes, np.float32)
+    def log_chances(self, counts: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each event's class probability."""
+        return np.log(self._softmax(counts)[1][np.arange(len(label)), label])
+
+    def learn(self, counts: np.ndarray, label: np.ndarray, times: np.ndarray) -> None:
+        """A gradient step on events that occur ``times`` in training, each without its own count."""
+        at = np.arange(len(label)), label
+        counts[:, at[0], at[1]] -= 1
+        found, chance = self._softmax(counts)
+        miss = -chance
+        miss[at] += 1
+        miss *= (times / times.sum()).astype(np.float32)[:, None]
+        self.bias += RATE * miss.sum(axis=0)
+        self.weights += RATE * np.einsum("tc,ftc->f", miss, found)
 
 
 def _learn(model: ClassModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for batch in batches:
-            data, _ = utf8(batch["text"])
-            for part in words(batch["text"], lower=True):
-                label, keys, _ = _contexts(part, data)
-                model.learn(label, keys)
-                seen += len(label)
+        for counts, label, trained, _, _ in _blocks(batches):
+            known = trained > 0
+            if known.any():
+                model.learn(counts[:, known], label[known], trained[known])
+                seen += int(trained.sum())
         learned = np.concatenate([model.weights, model.bias]).astype(np.float64) * seen
         yield pa.RecordBatch.from_arrays([pa.array(range(len(learned)), pa.int64()), pa.array(learned), pa.array([seen] * len(learned), pa.int64())], names=["i", "value", "seen"])
 
     return run
 
 
-def train_classes(texts: DataFrame, work: Workspace) -> ClassModel:
-    """Count contexts over all of ``texts(text)``, then learn the weights by one pass of averaged gradient steps."""
-    counts = texts.select("text").mapInArrow(_count_contexts, "shard long, part long, counts binary")
-    # Two rounds of sums, so that no task reads the counts of all others.
-    for key in (F.col("part") % 64, F.lit(0)):
-        counts = counts.withColumn("group", key).groupBy("shard", "group").applyInArrow(_add_up, "shard long, counts binary")
-        counts = counts.withColumn("part", F.xxhash64("shard", "counts"))
-    shards = work.save(counts.select("shard", "counts"), "contexts").orderBy("shard").toArrow()["counts"].to_pylist()
-    model = ClassModel(np.frombuffer(b"".join(shards), np.int64).reshape(FEATURES, BUCKETS, CLASSES))
-    sums = texts.select("text").mapInArrow(_learn(model), "i long, value double, seen long").groupBy("i").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"))
-    learned = np.array([r["value"] / max(r["seen"], 1) for r in sums.orderBy("i").collect()], dtype=np.float32)
-    if len(learned) and learned.any():
-        model.weights, model.bias = learned[:FEATURES], learned[FEATURES:]
-    return model
-
-
 def _score(model: ClassModel, sizes: np.ndarray):
-    """Per text, the sum over its words of log10 P(class | context) less the log10 size of the class."""
+    """Per event, log10 P(class | context) less the log10 size of the class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, _ = utf8(batch["text"])
-            gains = [np.zeros(0)]
-            for part in words(batch["text"], lower=True):
-                label, keys, owner = _contexts(part, data)
-                each = model.log_chances(label, keys) / math.log(10) - sizes[label]
-                gains.append(np.bincount(owner, weights=each, minlength=len(part.bounds) - 1))
-            kept = {c: batch[c] for c in batch.schema.names}
-            yield pa.RecordBatch.from_pydict(kept | {"gain": pa.array(np.concatenate(gains))})
+        for counts, label, _, times, context in _blocks(batches):
+            value = model.log_chances(counts, label) / math.log(10) - sizes[label]
+            tokens = [c + bytes([k]) for c, k in zip(context.to_pylist(), label.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(times), pa.array(value, pa.float64())], names=["token", "n", "value"])
 
     return run
 
 
+def count_contexts(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Per distinct context in ``texts(text, held_out)``: the class counts in training of its three features.
+
+    ``times`` has the count in all texts of each class in ``pair_counts``.
+    """
+    seen = token_counts(texts.where("NOT held_out"), context_events).withColumn("trained", F.col("n"))
+    new = token_counts(texts.where("held_out"), context_events).withColumn("trained", F.lit(0).cast("long"))
+    events = seen.union(new).groupBy("token").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    label = F.ascii(F.substring("token", 2 * HASH_BYTES + 1, 1).cast("string"))
+    events = work.save(events.select(F.substring("token", 1, 2 * HASH_BYTES).alias("context"), label.cast("long").alias("class"), "n", "trained"), "events")
+    packed = F.col("trained") * CLASSES + F.col("class")
+    contexts = events.groupBy("context").agg(F.collect_list(packed).alias("pair_counts"), F.collect_list("n").alias("times"))
+    for name, start in (("last", 1), ("before", HASH_BYTES + 1)):
+        key = F.substring("context", start, HASH_BYTES).alias(name)
+        sums = events.where("trained > 0").groupBy(key, "class").agg(F.sum("trained").alias("trained"))
+        contexts = contexts.withColumn(name, key).join(sums.groupBy(name).agg(F.collect_list(packed).alias(f"{name}_counts")), name, "left")
+    return work.save(contexts.drop("last", "before"), "contexts")
+
+
+def train_classes(contexts: DataFrame, usual: np.ndarray) -> ClassModel:
+    """Learn the weights by one pass of averaged gradient steps over all contexts."""
+    model = ClassModel(usual)
+    sums = contexts.mapInArrow(_learn(model), "i long, value double, seen long").groupBy("i").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"))
+    learned = np.array([r["value"] / max(r["seen"], 1) for r in sums.orderBy("i").collect()], dtype=np.float32)
+    if len(learned) and learned.any():
+        model.weights, model.bias = learned[:FEATURES], learned[FEATURES:]
+    return model
+
+
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -202,6 +189,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     """
     work = Workspace(docs.sparkSession, "language-model")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     training = texts.where("NOT held_out")
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,12 +202,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     room = math.log10(total + types + 1)
     # Each class has room for one unknown word, as the whole vocabulary has in the base score.
     sizes = np.array([math.log10(sum(by_class.get(c, (0, 0))) + 1) for c in range(CLASSES)])
-    model = train_classes(training, work)
+    contexts = count_contexts(texts, work)
+    model = train_classes(contexts, np.array([by_class.get(c, (0, 0))[0] for c in range(CLASSES)], float))
+    events = work.save(contexts.mapInArrow(_score(model, sizes), "token binary, n long, value double"), "event-scores")
+    gains = document_sums(texts.select("row", "text"), context_events, events, 0.0, work).groupBy("row").agg(F.first("total").alias("gain"))
 
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, held_out boolean, text string, gain double"
-    scored = texts.mapInArrow(_score(model, sizes), schema)
     table = counts.select("token", "n", (F.log10(F.col("n") + 1) - room).alias("value"))
-    sums = document_sums(scored, word_tokens, table, -room, work)
+    sums = document_sums(texts, word_tokens, table, -room, work).join(gains, "row")
     return sums.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), F.col("total").alias("base_score"),
         (F.col("total") + F.col("n_tokens") * room + F.col("gain")).alias("score"),

@@ -7,9 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quayside.llm.language_model import score_documents
+from quayside.llm.language_model import count_contexts, score_documents
 from quayside.llm.order_minhash import _PLACES, PLACE_BITS, _element, _with_numbers, fingerprint_text, likeness, with_fingerprint
 from quayside.llm.quality import fit_field, keep_good, quality_report
+from quayside.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -100,5 +101,17 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r["score"] for r in held_out) > 0.9 * sum(r["base_score"] for r in held_out)
 
 
+def test_context_counts_keep_every_pair_of_words_apart(spark):
+    # Invented words; more pairs than a table of some ten thousand places could tell apart.
+    texts = [(" ".join(f"w{(i * k) % 401}" for k in range(400)), False) for i in range(1, 120)]
+    pairs = set()
+    for text, _ in texts:
+        said = ["\n", "\n", *text.split()]
+        pairs |= set(zip(said, said[1:]))
+    made = spark.createDataFrame(texts, "text string, held_out boolean")
+    assert len(pairs) > 40_000
+    assert count_contexts(made, Workspace(spark, "test-contexts")).count() == len(pairs)
+
+
 def test_language_model_of_an_empty_table(no_docs):
     assert score_documents(no_docs, F.lit(False)).collect() == []
