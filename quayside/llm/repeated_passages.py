@@ -1,12 +1,10 @@
-"""Passages that occur more than once in a corpus, found by factoring texts against an index of blocks.
+"""Passages that occur more than once in a corpus, found by counting the hashes of word windows.
 
-This is relative Lempel-Ziv parsing with a shortest factor of ``WINDOW``
-words.  The reference is the corpus itself: its word sequences are indexed in
-blocks, each holding a range of their hashes, and every text is matched with
-every block that can hold one of its sequences.  A factor grows as long as the
-next window is found; windows across a factor's ends are looked up as well, so
-a passage of ``WINDOW`` words is never missed because a longer match began
-before it.  The factors are the spans to remove.
+Every sequence of ``WINDOW`` words is hashed, and the hashes are indexed in
+blocks, each holding a range of them.  Windows whose hash occurs more than
+once are repeated, and the stretches of words that they cover are the spans to
+remove.  No window is skipped, so no repeated passage of ``WINDOW`` words is
+missed.
 
 Looking up every window would move as many bytes as the corpus has.  So a
 coarse index of anchors comes first: an anchor is the sequence with the
@@ -141,8 +139,8 @@ def _match(table: pa.Table) -> pa.Table:
     return pa.table({"row": pa.array(rows[cuts], pa.int64()), "grams": pa.array(lists, pa.binary())})
 
 
-def _factors(found: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of the factors: stretches of words covered by windows that were found."""
+def _stretches(found: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the stretches of words covered by windows that were found."""
     edge = np.zeros(len(found) + window + 1, dtype=np.int64)
     at = np.flatnonzero(found)
     edge[at] += 1
@@ -159,9 +157,9 @@ def _remove(window: int):
             texts, counts, removed, spans = batch["text"].to_pylist(), [], [], []
             for part in words(batch["text"]):
                 grams, inside = part.grams(window)
-                begins, ends = _factors(np.isin(grams, _repeated(batch, part)) & inside, window)
+                begins, ends = _stretches(np.isin(grams, _repeated(batch, part)) & inside, window)
                 counts += np.diff(part.bounds).tolist()
-                # Windows never cross texts, but the factors of two texts in a row may touch.
+                # Windows never cross texts, but the stretches of two texts in a row may touch.
                 cuts = part.bounds[1:-1]
                 split = cuts[(np.searchsorted(begins, cuts, "left") - np.searchsorted(ends, cuts, "right")) > 0]
                 begins, ends = np.sort(np.concatenate([begins, split])), np.sort(np.concatenate([ends, split]))
