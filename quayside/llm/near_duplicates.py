@@ -164,8 +164,11 @@ def near_duplicates(
     component.  An empty or null text is linked with nothing and stays.  Rows
     that repeat an id with the same text are one document and get equal
     results; a row without an id stays only if its whole component has none.
-    ``similarity`` counts in whole percent.
+    ``similarity`` counts in whole percent.  Below ``SIMILARITY`` it is refused,
+    as the bands and the signature filter would lose pairs there.
     """
+    if similarity < SIMILARITY:
+        raise ValueError(f"similarity must be at least {SIMILARITY}, not {similarity}")
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")

@@ -48,6 +48,11 @@ def test_repeated_rows_and_null_ids_are_grouped(spark):
     assert found == sorted([(5, 4, 5, True), (5, 4, 5, True), (None, 4, 5, False), (None, 1, None, True), (7, 0, 7, True)], key=str)
 
 
+def test_similarities_that_the_bands_would_miss_are_refused(no_docs):
+    with pytest.raises(ValueError, match="at least 0.75"):
+        near_duplicates(no_docs, similarity=0.5)
+
+
 def test_components_of_chain_star_and_loop(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (301, 300), (300, 301)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test-components")).collect()
