@@ -13,9 +13,12 @@ from quayside.llm.order_minhash import fingerprint_text, likeness, with_fingerpr
 from quayside.llm.packing import pack
 from quayside.llm.quality import fit_field, quality_report
 from quayside.llm.repeated_passages import remove_repeated_passages
+from quayside.llm.sharding import document_bytes, write_shards
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.tokenizer_files import tokenizer_bytes, tokenizer_source
 from quayside.llm.unigram import Vocabulary, decode_documents, encode_documents
+from quayside.llm.whitening import fit_whitening, identity_error, whiten
+from quayside.workspace import Workspace
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,27 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_documents(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "▁", " ")))), vocabulary)
     decoded = decode_documents(encoded, vocabulary)
     return decoded.select("doc_id.doc_id", "n_pieces", "ids", (F.xxhash64("text") == F.col("doc_id.col2")).alias("restored"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 8 leading principal components, with what each explains and how white the result is."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = fit_whitening(vectors)
+    whitened = Workspace(spark, "whitening").save(whiten(vectors, model), "whitened")
+    error = identity_error(whitened, len(model.eigenvalues))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    rows = whitened.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("at", "on"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "on.whitened", "on.explained", F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, equal texts together, with their places there."""
+    sharded = write_shards(_documents(spark, data_dir).select("doc_id", "text"), Workspace(spark, "shards").path("shards"))
+    text = F.coalesce("document.text", F.lit(""))
+    return sharded.select(
+        "document.doc_id", document_bytes(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
