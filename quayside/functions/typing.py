@@ -7,6 +7,8 @@ parse becomes NULL; nothing raises and no row is dropped.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,13 +33,14 @@ def lenient_decimal(c: Column, precision: int = 18, scale: int = 2) -> Column:
 
 
 def strict_timestamp(c: Column, pattern: str = "yyyyMMddHHmmss", ntz: bool = False) -> Column:
-    """Timestamp of text written exactly in a digits-only ``pattern``, else NULL.
+    """Timestamp of text written exactly in ``pattern``, else NULL.
 
-    The text must be exactly as many digits as the pattern has letters, and the
-    parsed value must be a real calendar time (no 31 February, no hour 24).
+    The text must have a digit for each letter of the pattern and its other
+    characters as they are, and the parsed value must be a real calendar time
+    (no 31 February, no hour 24).
     """
-    width = sum(ch.isalpha() for ch in pattern)
-    ok = c.rlike(f"^[0-9]{{{width}}}$")
+    exact = "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in pattern)
+    ok = c.rlike(f"^{exact}$")
     parsed = F.try_to_timestamp(c, F.lit(pattern))
     target = TimestampNTZType() if ntz else TimestampType()
     return F.when(ok, parsed.cast(target)).otherwise(F.lit(None).cast(target))

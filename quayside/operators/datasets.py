@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.checksums import fingerprint
+from quayside.operators.running import with_running_totals
 from quayside.workspace import Workspace, list_data_files, path_exists
 
 
@@ -109,6 +110,59 @@ def merge_dataset(
     return out
 
 
+def read_text_folders(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Lines of the text files under each ``<folder>=<value>``: ``value``, the folder's value as text, and ``_file``."""
+    reader = spark.read.schema(f"value STRING, {folder} STRING").option("lineSep", "\n")
+    return reader.text(path).select("value", folder, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
+
+
+def merge_text_to_size(
+    spark: SparkSession, src: str, dst: str, folder: str, target_bytes: int = 128 << 20, ws: Workspace | None = None, delete_source: bool = False
+) -> DataFrame:
+    """Merge the text files under each ``<folder>=<value>`` of ``src`` into few files of at most ``target_bytes`` at ``dst``.
+
+    A folder's lines are laid end to end and cut so that each piece fits one
+    file; a line over half the target gets its own.  A folder that fits one
+    file becomes one, and any other takes at most twice as many files as its
+    bytes need.  Source files may be split, and lines stay whole.
+
+    Line count and checksum of both sides are compared.  The source is deleted
+    only when asked, only after they match, and only if this run created it.
+    Per folder: ``lines, bytes, files_before, files_after``.
+    """
+    if path_exists(spark, dst):
+        raise DatasetError(f"destination already exists: {dst}")
+    if delete_source and ws is None:
+        raise DatasetError("delete_source needs the workspace that created the source")
+    source = read_text_folders(spark, src, folder)
+    lines = source.select("value", folder, (F.octet_length("value") + 1).cast("long").alias("size"), F.monotonically_increasing_id().alias("row"))
+    small = F.col("size") * 2 <= target_bytes
+    placed = with_running_totals(lines, [folder], ["row"], {"end": F.when(small, F.col("size")), "large": F.when(~small, F.lit(1))})
+    sizes = lines.groupBy(F.col(folder).alias("_folder")).agg(
+        F.sum("size").alias("total"), F.coalesce(F.max(F.when(small, F.col("size"))), F.lit(0)).alias("longest")
+    )
+    piece = F.when(F.col("total") <= target_bytes, F.lit(0)).when(~small, -F.col("large")).otherwise(
+        F.floor((F.col("end") - F.col("size")) / (F.lit(target_bytes) - F.col("longest")))
+    )
+    pieces = placed.join(sizes, F.col(folder).eqNullSafe(F.col("_folder"))).select("value", folder, piece.alias("piece"))
+    pieces.repartition(folder, "piece").write.partitionBy(folder, "piece").option("lineSep", "\n").text(dst)
+
+    merged = read_text_folders(spark, dst, folder)
+    reconcile(source.select("value", folder), merged.select("value", folder))
+
+    def files(rows: DataFrame) -> DataFrame:
+        each = rows.groupBy(folder, "_file").agg(F.count("*").alias("lines"), F.first("_size").alias("bytes"))
+        return each.groupBy(folder).agg(F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"), F.count("*").alias("files"))
+
+    before = files(source).select(F.col(folder).alias("_folder"), F.col("files").alias("files_before"))
+    report = files(merged).join(before, F.col(folder).eqNullSafe(F.col("_folder")))
+    report = report.select(folder, "lines", "bytes", "files_before", F.col("files").alias("files_after"))
+    if delete_source:
+        report = spark.createDataFrame(report.collect(), report.schema)
+        ws.remove(src)
+    return report
+
+
 def export_single_file(
     spark: SparkSession,
     src: str,

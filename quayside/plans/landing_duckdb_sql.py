@@ -173,3 +173,33 @@ SELECT r.run_id, d.param_value AS biz_date,
             THEN CAST(coalesce(p.n, 0) AS BIGINT) END AS lines
 FROM runs r LEFT JOIN resolved d USING (run_id) LEFT JOIN per_date p ON p.biz_date = d.param_value
 """
+
+LANDING_CATCH_UP_LOAD_SQL = """
+WITH runs AS (
+  SELECT p.run_id, max(p.given_at) AS taken_at FROM run_params p
+  WHERE p.run_id IN (SELECT run_id FROM run_params WHERE job_name = 'premium_daily') GROUP BY p.run_id
+), dated AS (
+  SELECT run_id, param_value AS biz_date, row_number() OVER (PARTITION BY run_id ORDER BY
+    CASE origin WHEN 'cli' THEN 0 WHEN 'conf' THEN 1 ELSE 2 END, given_at DESC, param_value DESC NULLS LAST) AS place
+  FROM run_params WHERE param_key = 'date'
+), last AS (
+  SELECT biz_date, max(taken_at) AS last_run_at FROM runs JOIN dated USING (run_id) WHERE place = 1 GROUP BY biz_date
+), n AS (
+  SELECT biz_date, count(*) AS lines FROM landing_lines JOIN landing_files USING (file_path) WHERE line <> '' GROUP BY biz_date
+)
+SELECT f.biz_date, last_run_at, count(*) AS files, coalesce(any_value(lines), 0) AS lines
+FROM landing_files f LEFT JOIN last USING (biz_date) LEFT JOIN n ON n.biz_date = f.biz_date
+WHERE regexp_full_match(f.biz_date, '[0-9]{8}') AND try_strptime(f.biz_date, '%Y%m%d') IS NOT NULL
+  AND (last_run_at IS NULL OR landed_at > last_run_at)
+GROUP BY f.biz_date, last_run_at
+"""
+
+LANDING_COLUMN_PROFILE_SQL = TYPED_LANDING_CTE + r"""
+, names AS (SELECT unnest(['channel_code', 'record_no', 'amount', 'event_time', 'empno', 'product_code', 'remark']) AS column_name),
+cells AS (UNPIVOT (SELECT channel_code, record_no, amount, event_time, empno, product_code, remark FROM raw)
+          ON channel_code, record_no, amount, event_time, empno, product_code, remark INTO NAME column_name VALUE v)
+SELECT column_name, (SELECT count(*) FROM raw) - count(v) AS nulls, count(DISTINCT v) AS distinct_values, CAST(max(length(v)) AS INTEGER) AS max_chars,
+       count(*) FILTER (regexp_full_match(trim(v), '[+-]?[0-9]+(\.[0-9]+)?') AND TRY_CAST(trim(v) AS DECIMAL(18,2)) IS NOT NULL) AS as_amount,
+       count(*) FILTER (regexp_full_match(v, '[0-9]{14}') AND try_strptime(v, '%Y%m%d%H%M%S') IS NOT NULL) AS as_time
+FROM names LEFT JOIN cells USING (column_name) GROUP BY column_name
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sketches import approx_distinct
+from quayside.functions.typing import lenient_decimal, strict_timestamp
 from quayside.operators.columns import ColumnSpec, apply_columns
 from quayside.operators.datasets import copy_dataset, move_dataset
 from quayside.operators.fanout import for_each, read_by_key
@@ -94,6 +95,28 @@ def landing_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("channel_code", "n")
 
 
+def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the values of each landed field look like, to declare its type, length and whether it is required.
+
+    All seven fields are counted from one scan: rows become one cell per field,
+    and equal cells are counted together before they are shuffled and looked at.
+    """
+    rows = landing_rows(read_landing_lines(spark, data_dir))
+    cells = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in LANDING_FIELDS])).alias("cell"))
+    values = cells.groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+
+    def lines(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    profile = values.groupBy("column_name").agg(
+        lines(value.isNull()).alias("nulls"), F.count("value").alias("distinct_values"), F.max(F.char_length("value")).alias("max_chars"),
+        lines(lenient_decimal(value).isNotNull()).alias("as_amount"), lines(strict_timestamp(value, EVENT_TIME_PATTERN).isNotNull()).alias("as_time"),
+    )
+    declared = spark.createDataFrame([(c,) for c in LANDING_FIELDS], "column_name STRING")
+    return declared.join(profile, "column_name", "left").fillna(0, ["nulls", "distinct_values", "as_amount", "as_time"])
+
+
 def landing_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed landing rows written as Parquet and read back."""
     ws = Workspace(spark, "typed-load")
@@ -107,6 +130,16 @@ def landing_ledger_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_dataset(rows, Workspace(spark, "ledger-feed").path("feed"), "parquet"))
 
 
+def split_outcomes(checked: DataFrame) -> DataFrame:
+    """Checked lines with an ``outcome``: typed fields if valid, else file, raw line and ``reason`` if rejected."""
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in LANDING_FIELDS],
+        *[F.when(~ok, F.col(c)).alias(c) for c in ("file_path", "line", "reason")],
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
 def validate_landing(spark: SparkSession, data_dir: str, out: str) -> tuple[str, str]:
     """Check every line once and write valid and rejected lines side by side.
 
@@ -115,14 +148,7 @@ def validate_landing(spark: SparkSession, data_dir: str, out: str) -> tuple[str,
     so the quarantine folder sits beside the typed output.  Bad lines never
     fail the job.  Returns the valid and quarantine folder paths.
     """
-    checked = line_checks(read_landing_lines(spark, data_dir))
-    ok = F.col("reason").isNull()
-    split = checked.select(
-        *[F.when(ok, F.col(c)).alias(c) for c in LANDING_FIELDS],
-        *[F.when(~ok, F.col(c)).alias(c) for c in ("file_path", "line", "reason")],
-        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"),
-    )
-    write_dataset(split, out, "parquet", partition_by=["outcome"])
+    write_dataset(split_outcomes(line_checks(read_landing_lines(spark, data_dir))), out, "parquet", partition_by=["outcome"])
     return f"{out}/outcome=valid", f"{out}/outcome=rejected"
 
 

@@ -54,9 +54,16 @@ def _lines_of_dates(spark: SparkSession, data_dir: str, dates: list[str]) -> Dat
 
 
 def _partition_files(spark: SparkSession, out: str, dates: list[str]) -> dict[str, set[str]]:
-    """Data files in the ``biz_date`` partition of each of the ``dates`` that has one."""
-    folders = {d: f"{out}/{substitute(PARTITION_TEMPLATE, {'date': d})}" for d in dates}
-    return {d: set(list_data_files(spark, folder)) for d, folder in folders.items() if path_exists(spark, folder)}
+    """Data files in the ``biz_date`` partition of each of the ``dates`` that has one, from one listing of ``out``."""
+    if not path_exists(spark, out):
+        return {}
+    folders = {substitute(PARTITION_TEMPLATE, {"date": d}): d for d in dates}
+    found: dict[str, set[str]] = {}
+    for file in list_data_files(spark, out):
+        date = folders.get(file.rsplit("/", 2)[-2])
+        if date is not None:
+            found.setdefault(date, set()).add(file)
+    return found
 
 
 def load_landing_dates(spark: SparkSession, data_dir: str, out: str, dates: list[str]) -> None:
@@ -166,6 +173,13 @@ def run_param_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_params(table(spark, data_dir, "run_params"))
 
 
+def run_dates(params: DataFrame, job_name: str) -> DataFrame:
+    """Every run of a job with the date that it was given, as ``run_id, biz_date``; NULL if none."""
+    runs = params.filter(F.col("job_name") == job_name).select("run_id").distinct()
+    dates = resolve_params(params.join(runs, "run_id", "left_semi")).filter(F.col("param_key") == "date")
+    return runs.join(dates.select("run_id", F.col("param_value").alias("biz_date")), "run_id", "left")
+
+
 def run_date_loads(spark: SparkSession, data_dir: str, job_name: str = "premium_daily") -> DataFrame:
     """What every daily-load run loads from the folder its effective date names.
 
@@ -173,14 +187,9 @@ def run_date_loads(spark: SparkSession, data_dir: str, job_name: str = "premium_
     counted per date, so the work is one pass over those lines however many
     runs there are.
     """
-    params = table(spark, data_dir, "run_params")
-    runs = params.filter(F.col("job_name") == job_name).select("run_id").distinct()
-    dates = resolve_params(params.join(runs, "run_id", "left_semi")).filter(F.col("param_key") == "date").select(
-        "run_id", F.col("param_value").alias("biz_date")
-    )
-    per_run = runs.join(dates, "run_id", "left")
+    per_run = run_dates(table(spark, data_dir, "run_params"), job_name)
     files = read_landing_files(spark, data_dir).select("file_path", "biz_date")
-    named = files.join(dates.select("biz_date").distinct(), "biz_date", "left_semi")
+    named = files.join(per_run.select("biz_date").distinct(), "biz_date", "left_semi")
     lines_per_date = (
         non_blank(read_landing_lines(spark, data_dir))
         .join(named, "file_path")
@@ -195,3 +204,32 @@ def run_date_loads(spark: SparkSession, data_dir: str, job_name: str = "premium_
         F.when(valid, F.lit("loaded")).otherwise(F.lit("invalid_date")).alias("status"),
         F.when(valid, F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("lines"),
     )
+
+
+def due_dates(spark: SparkSession, data_dir: str, job_name: str = "premium_daily") -> DataFrame:
+    """Business dates with files that landed after the last run for them, or that no run has loaded.
+
+    A run took place when its last parameter was given.  ``files`` counts the
+    date's files that no run can have seen.  Listed dates that are no real
+    dates are left out.
+    """
+    params = table(spark, data_dir, "run_params")
+    taken = params.groupBy("run_id").agg(F.max("given_at").alias("taken_at"))
+    last = run_dates(params, job_name).join(taken, "run_id").groupBy("biz_date").agg(F.max("taken_at").alias("last_run_at"))
+    files = read_landing_files(spark, data_dir).filter(is_real_yyyymmdd(F.col("biz_date"))).join(last, "biz_date", "left")
+    unseen = F.col("last_run_at").isNull() | (F.col("landed_at") > F.col("last_run_at"))
+    return files.filter(unseen).groupBy("biz_date", "last_run_at").agg(F.count(F.lit(1)).alias("files"))
+
+
+def landing_catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the business dates that are due, and no other; what made them due and the lines loaded."""
+    out = Workspace(spark, "catch-up").path("typed_by_date")
+    due = due_dates(spark, data_dir)
+    # The calendar bounds the number of dates.
+    found = due.collect()
+    load_landing_dates(spark, data_dir, out, [r["biz_date"] for r in found])
+    due = spark.createDataFrame(found, due.schema)
+    if not path_exists(spark, out):
+        return due.withColumn("lines", F.lit(0).cast("long"))
+    lines = spark.read.schema(TYPED_WITH_DATE_SCHEMA).parquet(out).groupBy("biz_date").agg(F.count(F.lit(1)).alias("n"))
+    return due.join(lines, "biz_date", "left").select(*due.columns, F.coalesce("n", F.lit(0)).alias("lines"))

@@ -74,7 +74,7 @@ def publish_premium_parquet_table(spark: SparkSession, data_dir: str) -> DataFra
     """The ledger as Parquet folders per product, published with every partition."""
     ws = Workspace(spark, "premium-table")
     ledger = table(spark, data_dir, "premium_entries")
-    out = write_by_key(ledger, ws.path("by_product"), ["product_code"], fmt="parquet")
+    out = write_dataset(ledger, ws.path("by_product"), "parquet", partition_by=["product_code"], balance=True)
     name = publish_external_table(spark, f"premium_by_product_{ws.tag}", out, "parquet", ledger.schema, partition_by=["product_code"])
     return spark.table(name).select(*PREMIUM_COLUMNS)
 

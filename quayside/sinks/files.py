@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quayside.sources.delimited import PIPE, Dialect
 from quayside.workspace import path_exists
@@ -19,6 +20,10 @@ SAVE_MODES = {
 }
 
 
+# Text keys of more bytes get a shortened folder name.
+LONGEST_KEY_FOLDER = 64
+
+
 class SinkError(ValueError):
     """Raised for an unknown format or save mode, or an unsafe overwrite."""
 
@@ -135,6 +140,20 @@ def write_dataset(
     return path
 
 
+def full_key(key: str) -> str:
+    """Name of the column that keeps a key whose folder has a shortened name."""
+    return f"full_{key}"
+
+
+def key_folder(key: str) -> Column:
+    """The value that names a text key's folder: the key, or its beginning and a digest if it is too long.
+
+    File systems allow 255 bytes for a folder's name, and a character may take three bytes there.
+    """
+    short = F.concat(F.left(key, F.lit(16)), F.lit("-"), F.sha2(key, 256))
+    return F.when(F.octet_length(key) > LONGEST_KEY_FOLDER, short).otherwise(F.col(key))
+
+
 def write_by_key(
     df: DataFrame,
     path: str,
@@ -152,8 +171,12 @@ def write_by_key(
     exactly one row (a per-key result), hashing on the keys cannot skew, so
     the keys are instead spread over all cores and many small folders are
     written in parallel rather than by one packed task.  An overwrite
-    replaces only the folders of keys present in ``df``.
+    replaces only the folders of keys present in ``df``.  A text key too long
+    for a folder's name is kept whole in the files, where readers find it.
     """
+    texts = [k for k in keys if isinstance(df.schema[k].dataType, StringType)]
+    long = {full_key(k): F.when(F.octet_length(k) > LONGEST_KEY_FOLDER, F.col(k)) for k in texts}
+    df = df.withColumns(long | {k: key_folder(k) for k in texts})
     if unique_keys:
         # An explicit partition count is kept as given (adaptive execution does
         # not coalesce it), and hashing an expression of the keys stops the

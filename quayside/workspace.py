@@ -64,6 +64,14 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> str:
     """Write a small text file (a count, a marker) straight to the file system.
 

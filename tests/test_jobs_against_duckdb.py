@@ -13,12 +13,16 @@ from collections import Counter
 import duckdb
 import pytest
 
+from quayside.plans import deliveries
 from quayside.plans import landing_jobs as lj
 from quayside.plans import landing_duckdb_sql as lref
+from quayside.plans import landing_recovery as recovery
 from quayside.plans import landing_runs as runs
+from quayside.plans import ledger_changes as changes
 from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
 from quayside.plans import monitoring as mon
+from quayside.plans import run_reports as reports
 
 
 def first_date(spark, data_dir):
@@ -53,6 +57,14 @@ JOBS = [
     (runs.landing_append_parquet, lref.LANDING_APPEND_PARQUET_ORACLE),
     (runs.run_param_resolve, lref.RUN_PARAM_RESOLVE_ORACLE),
     (runs.run_date_loads, lref.RUN_DATE_LOADS_ORACLE),
+    (lj.landing_column_profile, lref.LANDING_COLUMN_PROFILE_SQL),
+    (runs.landing_catch_up_load, lref.LANDING_CATCH_UP_LOAD_SQL),
+    (recovery.landing_quarantine_retry, recovery.LANDING_QUARANTINE_RETRY_SQL),
+    (deliveries.latest_delivery_load, deliveries.LATEST_DELIVERY_LOAD_SQL),
+    (deliveries.premium_fact_publish, deliveries.PREMIUM_FACT_PUBLISH_SQL),
+    (changes.policy_balance_statement, changes.POLICY_BALANCE_STATEMENT_SQL),
+    (reports.stale_export_entries, reports.STALE_EXPORT_ENTRIES_SQL),
+    (reports.run_channel_period_totals, reports.RUN_CHANNEL_PERIOD_TOTALS_SQL),
     (lr.premium_parquet_read, io.PREMIUM_ENTRIES_ORACLE),
     (lr.distinct_policies_per_channel, lr.DISTINCT_POLICIES_PER_CHANNEL_ORACLE),
     (lr.channel_amount_stats, lr.CHANNEL_AMOUNT_STATS_ORACLE),
