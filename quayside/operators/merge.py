@@ -23,27 +23,33 @@ def read_store(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(store).select(like.columns)
 
 
+def rewrite(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Replace the dataset at ``path``, or only the partitions that ``rows`` has, with rows derived from it.
+
+    The rows are first written to a work folder, so the dataset is never read
+    while it is overwritten, and a rewrite that breaks off can be repeated.
+    """
+    work = Workspace(rows.sparkSession, "rewrite")
+    staged = work.save(rows, "rows")
+    parts = [partition] if partition else None
+    write_dataset(staged, path, "parquet", mode="overwrite", partition_by=parts, dynamic_partitions=bool(parts), balance=bool(parts))
+    work.close()
+
+
 def merge_versions(versions: DataFrame, store: str, keys: list[str], version: str, partition: str) -> None:
     """Merge ``versions`` into ``store``, where each key is held once, in its newest version.
 
-    Of equally new rows the stored one stays; of equally new incoming ones, any
+    Of equally new rows the stored one stays; of equally new incoming ones, the
     one that compares greatest.  ``versions`` may hold several rows per key and
     any number of extracts.
-
-    The merged partitions are first written to a work folder and then
-    replaced from there, so the store is never read while it is overwritten, and
-    a merge that breaks off can be repeated: it replaces the same partitions.
     """
     spark = versions.sparkSession
-    work = Workspace(spark, "merge")
     changed = [r[0] for r in versions.select(partition).distinct().collect()]
     stored = read_store(spark, store, versions).where(F.col(partition).isin(changed))
     rows = stored.withColumn("_stored", F.lit(1)).unionByName(versions.withColumn("_stored", F.lit(0)))
     order = Window.partitionBy(*keys).orderBy(F.desc(version), F.desc("_stored"), F.desc(F.struct(*versions.columns)))
     newest = rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_stored", "_place")
-    merged = work.save(newest, "merged")
-    write_dataset(merged, store, "parquet", mode="overwrite", partition_by=[partition], dynamic_partitions=True, balance=True)
-    work.close()
+    rewrite(newest, store, partition)
 
 
 def applied_changes(stored: DataFrame, versions: DataFrame, keys: list[str], version: str, load: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.sources.delimited import PIPE, Dialect
+from quayside.workspace import path_exists
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -82,11 +83,16 @@ def publish_external_table(
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
     sql += " LOCATION " + _sql_string(location)
     spark.sql(sql)
-    if parts:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    if parts and path_exists(spark, location):
+        recover_partitions(spark, name)
     return name
 
 
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the partitions that have been written to a table's folder, so that readers see them."""
+    spark.sql(f"ALTER TABLE {qualified(table)} RECOVER PARTITIONS")
+
+
 def create_table(spark: SparkSession, table: str, schema: StructType, location: str, fmt: str = "parquet") -> str:
     """Create an empty table with ``schema`` stored at ``location``."""
     name = qualified(table)

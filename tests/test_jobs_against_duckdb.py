@@ -62,6 +62,8 @@ JOBS = [
     (recovery.landing_quarantine_retry, recovery.LANDING_QUARANTINE_RETRY_SQL),
     (deliveries.latest_delivery_load, deliveries.LATEST_DELIVERY_LOAD_SQL),
     (deliveries.premium_fact_publish, deliveries.PREMIUM_FACT_PUBLISH_SQL),
+    (deliveries.late_premium_forecast, deliveries.LATE_PREMIUM_FORECAST_SQL),
+    (deliveries.staff_channel_history, deliveries.STAFF_CHANNEL_HISTORY_SQL),
     (changes.policy_balance_statement, changes.POLICY_BALANCE_STATEMENT_SQL),
     (reports.stale_export_entries, reports.STALE_EXPORT_ENTRIES_SQL),
     (reports.run_channel_period_totals, reports.RUN_CHANNEL_PERIOD_TOTALS_SQL),
