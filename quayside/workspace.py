@@ -113,6 +113,11 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard(self, *names: str) -> None:
+        """Delete what :meth:`save` wrote under ``names``, once nothing reads it any more."""
+        for path in [p for p in self._owned if p.rsplit("/", 1)[-1].rsplit("-", 1)[0] in names]:
+            self.remove(path)
+
     def view(self, name: str) -> str:
         """A session view name unique to this run."""
         return f"{name}_{self.tag}"
