@@ -20,6 +20,8 @@ from quayside.workspace import Workspace
 
 # Shorter lines are removed only if they are equal: one word is too much of them.
 MIN_WORDS = 8
+# Words whose running hashes are put together at once.
+PART_WORDS = 256
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -39,9 +41,29 @@ def _halves(line: str) -> Column:
     return F.when(n >= MIN_WORDS - 1, F.array_distinct(F.array(*keys)))
 
 
-def _running_hashes(words: Column) -> Column:
-    """Hashes of the first 0, 1, 2 ... words."""
-    return F.aggregate(words, F.array(F.lit(0).cast("long")), lambda done, w: F.array_append(done, F.xxhash64(F.element_at(done, -1), w)))
+def _running(hashes: Column) -> Column:
+    """The first 0, 1, 2 ... hashes, each time combined to one."""
+    return F.aggregate(hashes, F.array(F.lit(0).cast("long")), lambda done, x: F.array_append(done, F.element_at(done, -1).bitwiseXOR(x)))
+
+
+def _running_hashes(words: str, backwards: bool = False) -> Column:
+    """Hashes of the first, or last, 0, 1, 2 ... words.
+
+    A word is hashed with its place, so the combined hash tells orders apart.
+    Growing an array copies it, so long lines are combined in parts of
+    ``PART_WORDS``.  Functions over array elements compute what they refer to
+    anew for each element, so they refer to elements and columns alone.
+    """
+    n = F.size(words)
+
+    def part(first: Column, end: Column) -> Column:
+        return _running(F.transform(F.sequence(first, end - 1), lambda j: F.xxhash64(F.element_at(words, -1 - j if backwards else j + 1), j)))
+
+    starts = F.sequence(F.lit(0), F.floor((n - 1) / PART_WORDS).cast("int"))
+    parts = F.transform(starts, lambda i: part(i * PART_WORDS, F.least((i + 1) * PART_WORDS, n)))
+    before = F.slice(_running(F.transform(parts, lambda p: F.element_at(p, -1))), F.lit(1), F.size(starts))
+    moved = F.zip_with(parts, before, lambda p, done: F.transform(F.slice(p, F.lit(2), F.size(p)), lambda x: x.bitwiseXOR(done)))
+    return F.when(n <= PART_WORDS, part(F.lit(0), n)).otherwise(F.concat(F.array(F.lit(0).cast("long")), F.flatten(moved)))
 
 
 def _variants(ahead: str, behind: str) -> Column:
@@ -50,12 +72,9 @@ def _variants(ahead: str, behind: str) -> Column:
     ``ahead`` and ``behind`` are the running hashes from the line's start and
     from its end, so that a variant costs the same however long the line is.
     """
-    n = F.size(ahead) - 1
-
-    def gaps(places: Column, taken: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), places), lambda i: F.xxhash64(F.element_at(ahead, i), F.element_at(behind, n - i + 2 - taken)))
-
-    return F.concat(gaps(n, 1), gaps(n + 1, 0))
+    n, after = F.size(ahead) - 1, F.reverse(behind)
+    taken = F.zip_with(F.slice(ahead, F.lit(1), n), F.slice(after, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
+    return F.concat(taken, F.zip_with(ahead, after, lambda a, b: F.xxhash64(a, b)))
 
 
 def _one_word_apart(a: str, b: str) -> Column:
@@ -93,9 +112,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     places = likely.select("line", "at", "at.row", "at.line_no")
     held = _lines(texts.join(places.select("row").distinct(), "row", "left_semi")).select("row", "line_no", F.split("line", " ").alias("words"))
     likely = work.save(held.join(places, ["row", "line_no"]).dropDuplicates(["line"]).select("line", "at", "words"), "likely-words")
+    work.discard("likely-lines")
 
     hashes = likely.select(
-        "line", "at", _running_hashes(F.col("words")).alias("ahead"), _running_hashes(F.reverse("words")).alias("behind")
+        "line", "at", _running_hashes("words").alias("ahead"), _running_hashes("words", backwards=True).alias("behind")
     )
     variants = hashes.select("line", "at", F.explode(_variants("ahead", "behind")).alias("variant"))
     earliest = variants.groupBy("variant").agg(F.min(F.struct("at", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -108,6 +128,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     seen = firsts.join(near, "line", "left").withColumnRenamed("at", "first")
     gone = lines.select("line", "row", "line_no", "at").join(seen, "line").where("near OR at <> first")
     gone = work.save(gone.groupBy("row").agg(F.collect_set("line_no").alias("gone")), "removed-lines")
+    work.discard("lines", "likely-words")
 
     split = F.split(text_column, "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("__gone", i)), "\n")

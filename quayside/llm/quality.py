@@ -21,8 +21,8 @@ from quayside.llm.words import Words, mix, utf8, words
 
 # Labelled documents that the field is trained on, at most; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 1500
-# Lines of one document that training looks at, at most.
-TRAINING_LINES = 32
+# Training cuts documents into runs of so many lines, which all count, so that a long one doesn't pad the others.
+RUN_LINES = 32
 CONTENT_SHARE = 0.5
 MIN_WORDS = 20
 REPEAT_WORDS = 8
@@ -190,8 +190,8 @@ def viterbi(field: Field, features: np.ndarray) -> np.ndarray:
 def fit_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Field | None:
     """Train on at most ``TRAINING_DOCUMENTS`` of the documents that ``labels(doc_id, quality)`` covers.
 
-    None if there are no labelled documents of both kinds; then only the base
-    counts decide.
+    Their texts count whole.  None if there are no labelled documents of both
+    kinds; then only the base counts decide.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -199,7 +199,7 @@ def fit_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [m.features[a:b][:TRAINING_LINES] for m in measure(batch["text"]) for a, b in zip(m.bounds, m.bounds[1:])]
+            own = [m.features[a:b] for m in measure(batch["text"]) for a, b in zip(m.bounds, m.bounds[1:])]
             packed = pa.array([x.astype(np.float64).tobytes() for x in own], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.string()), batch["quality"].cast(pa.int32()), packed], names=["id", "quality", "lines"])
 
@@ -208,7 +208,12 @@ def fit_field(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
     if len({r["quality"] for r in rows}) < 2:
         return None
     width = next(measure(pa.array(["a"]))).features.shape[1]
-    return train([np.frombuffer(r["lines"]).reshape(-1, width) for r in rows], [int(r["quality"] > 0) for r in rows])
+    runs, accepted = [], []
+    for r in rows:
+        own = np.frombuffer(r["lines"]).reshape(-1, width)
+        runs += [own[i : i + RUN_LINES] for i in range(0, len(own), RUN_LINES)]
+        accepted += [int(r["quality"] > 0)] * (len(runs) - len(accepted))
+    return train(runs, accepted)
 
 
 def _verdicts(column: pa.Array, field: Field | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,13 +1,13 @@
 """Deduplication operators against plain versions that compare everything with everything."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from quayside.llm.components import connected_components
-from quayside.llm.line_dedup import remove_repeated_lines
+from quayside.llm.line_dedup import PART_WORDS, remove_repeated_lines
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.repeated_passages import WINDOW, remove_repeated_passages
 from quayside.workspace import Workspace
@@ -85,23 +85,35 @@ def _alike(a, b):
 
 
 def test_repeated_lines_match_comparison_with_all_earlier_lines(docs, rows):
-    earlier, expected = [], {}
+    earlier, expected = defaultdict(list), {}
     for i, text in rows:
-        if len(text or "") > 50_000:
-            continue
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            if not words or not any(words == e or (max(len(words), len(e)) >= 8 and _alike(words, e)) for e in earlier):
+            # Lines of eight words that are one word apart share their first three or their last three.
+            keys = [("all", *words), ("first", *words[:3]), ("last", *words[-3:])]
+            near = [e for k in keys for e in earlier[k]]
+            if not words or not any(words == e or (max(len(words), len(e)) >= 8 and _alike(words, e)) for e in near):
                 kept.append(line)
             if words:
-                earlier.append(words)
+                for k in keys:
+                    earlier[k].append(words)
         expected[i] = None if text is None else "\n".join(kept)
-    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs.where("coalesce(length(text), 0) <= 50000")).collect()}
-    assert sum(text != expected[i] for i, text in rows if i in expected) > 8
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()}
+    assert sum(text != expected[i] for i, text in rows) > 8
     assert found == expected
 
 
+def test_very_long_lines_are_compared_too(spark):
+    # Invented lines around and far beyond the number of words that are hashed at once.
+    texts = []
+    for n in (PART_WORDS - 1, PART_WORDS, PART_WORDS + 1, 20_000):
+        line = [f"w{n}x{i}" for i in range(n)]
+        texts += [line, [*line[:200], "other", *line[201:]], line[:-1], [line[1], line[0], *line[2:]]]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeated_lines(made).collect()} == {i: int(i % 4 in (1, 2)) for i in range(16)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, remove_repeated_lines])
 def test_empty_tables_give_no_rows(no_docs, operator):
     assert operator(no_docs).collect() == []

@@ -80,6 +80,20 @@ def test_labeller_tells_menus_from_prose_it_has_not_seen(spark):
     assert fit_field(made, labels.where("quality = 1")) is None
 
 
+def test_labeller_learns_from_the_ends_of_long_documents(spark):
+    rng = random.Random(6)
+
+    def prose(n):
+        return [" ".join(rng.choices(["quiet", "river", "walked", "towards", "morning", "and", "the"], k=14)) + "." for _ in range(n)]
+
+    # Invented documents; rejected ones begin like the others and end in menus.
+    menu = [f"HOME | {i} >> {i % 7}" for i in range(50)]
+    made = [(i, "\n".join(prose(40) + ([] if i % 2 else menu))) for i in range(40)] + [(100, "\n".join(prose(9))), (101, "\n".join(menu[:20]))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    field = fit_field(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int"))
+    assert [r["doc_id"] for r in keep_good(docs.where("doc_id >= 100"), field).collect()] == [100]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(11)
     # Invented texts in which nouns and verbs take turns.
