@@ -23,17 +23,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return keep_good(docs, fit_field(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text of ``docs``, and the whole row as ``document``, so that no column clashes with one that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
 def _cleaned(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs``, without texts that lost their last word."""
+    """The rows of ``docs`` with the texts of ``changed``; those that lost their last word are left out."""
     changed = changed.where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier line repeats; one with no line left goes."""
-    return _cleaned(docs, remove_repeated_lines(docs))
+    return _cleaned(docs, remove_repeated_lines(_packed(docs)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,15 +48,15 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Different texts are different documents, also under one id or without an
     id.  Of a group, a document with an id is kept before one without.
     """
-    row = F.xxhash64("doc_id", "text")
-    keyed = docs.withColumn("key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row.alias("row")))
+    rows = _packed(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    keyed = rows.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row").alias("key"))
     kept = near_duplicates(keyed, "key").where("kept").select("doc_id.row")
-    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words that occur elsewhere too; one with no word left goes."""
-    return _cleaned(docs, remove_repeated_passages(docs))
+    return _cleaned(docs, remove_repeated_passages(_packed(docs)))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
