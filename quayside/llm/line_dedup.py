@@ -115,11 +115,14 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     work.discard("likely-lines")
 
     hashes = likely.select(
-        "line", "at", _running_hashes("words").alias("ahead"), _running_hashes("words", backwards=True).alias("behind")
+        "line", _running_hashes("words").alias("ahead"), _running_hashes("words", backwards=True).alias("behind")
     )
-    variants = hashes.select("line", "at", F.explode(_variants("ahead", "behind")).alias("variant"))
-    earliest = variants.groupBy("variant").agg(F.min(F.struct("at", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(earliest, "variant").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
+    variants = hashes.select("line", F.explode(_variants("ahead", "behind")).alias("variant"))
+    # Few variants are shared, so only those are compared by place.
+    several = variants.groupBy("variant").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    shared = work.save(variants.join(several.select("variant"), "variant"), "shared-variants").join(likely.select("line", "at"), "line")
+    earliest = shared.groupBy("variant").agg(F.min(F.struct("at", "line")).alias("first"))
+    pairs = shared.join(earliest, "variant").where("line <> first.line").select("line", F.col("first.line").alias("earlier")).distinct()
     pairs = pairs.join(likely.select("line", "words"), "line")
     pairs = pairs.join(likely.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier")
     enough = F.greatest(F.size("words"), F.size("others")) >= MIN_WORDS
@@ -128,7 +131,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     seen = firsts.join(near, "line", "left").withColumnRenamed("at", "first")
     gone = lines.select("line", "row", "line_no", "at").join(seen, "line").where("near OR at <> first")
     gone = work.save(gone.groupBy("row").agg(F.collect_set("line_no").alias("gone")), "removed-lines")
-    work.discard("lines", "likely-words")
+    work.discard("lines", "likely-words", "shared-variants")
 
     split = F.split(text_column, "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("__gone", i)), "\n")
