@@ -4,9 +4,11 @@ Two documents are linked if their sets of word shingles overlap by at least
 ``SIMILARITY`` (Jaccard).  Texts with equal sets form one node, so that copies
 cost one row each and are never paired.  Nodes that agree in one band of their
 signature are candidates.  In each bucket the members are paired with one hub
-at first, which joins nearly all of a large group.  Members that end up outside
-their bucket's largest component are then compared with the rest of the bucket
-wherever a link is still possible, so no link between its members is missed.  Every link is confirmed on the full shingle sets.
+at first, the one with the most candidates of its own, which joins nearly all of
+a large group.  Members of one hub that are still in different components are
+then compared wherever a link is possible, so no link within a bucket is missed.
+What is possible follows from how each member differs from the hub.  Every link
+is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,9 +30,11 @@ SIMILARITY = 0.75
 BANDS, BAND_ROWS = 25, 4
 # Pairs whose signatures agree in fewer places than this are 4.6 standard deviations below the threshold.
 SIGNATURE_SIMILARITY = 0.55
-# Rounds in which a bucket's members are compared with one of them: first the largest node, which most buckets
-# of a group have in common, then one drawn for each bucket.
+# Rounds in which a bucket's members are compared with one of them: first its hub, which most buckets of a group
+# have in common, then one drawn for each bucket.
 HUB_ROUNDS = 2
+# Levels of difference from the hub, each this part of its size, that the last comparison tells apart.
+LEVELS = 32
 # Shingles hashed at once, which bounds the memory of a very long text.
 _BLOCK = 8192
 
@@ -127,29 +131,64 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str, names: tuple[st
     return pairs
 
 
-def _unsettled(members: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Pairs ``(other, node)`` of a bucket that lie in different components and may still be similar.
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a node and its hub has."""
+    for batch in batches:
+        sets = zip(batch["la"], batch["lb"])
+        found = [np.setxor1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True) for a, b in sets]
+        sizes = [batch[c].value_lengths().cast(pa.int64()) for c in ("la", "lb")]
+        yield pa.RecordBatch.from_arrays(
+            [batch["a"], batch["b"], batch["component"], batch["main"], *sizes, pa.array(found, pa.list_(pa.int64()))],
+            names=["node", "hub", "component", "main", "size", "hub_size", "difference"],
+        )
 
-    Members outside a bucket's largest component are compared with all others.
-    Shingles that a node shares with no other component cannot lie in an overlap.
-    That bounds each pair's similarity from above, and pairs below the
-    threshold are never formed, however many loosely related texts there are.
+
+def _unsettled(members: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs ``(other, node)`` with one hub that lie in different components and may still be similar.
+
+    Two sets differ in the shingles in which exactly one of them differs from
+    the hub.  So two members that each differ much from it are similar only if
+    they do so in the same shingles.  ``excess`` is what a member's difference
+    adds beyond the one allowed; both together say how many shingles the two
+    differences must share.  With the shingles in one order, rare ones first,
+    two lists that share so many have one in common near their beginnings, and
+    members meet only there.  How far a beginning goes depends on the partner's
+    excess, so each member has one for each level of it.  A shingle in which no
+    other component differs counts for nothing.  Many texts just below the
+    threshold thus hardly ever meet.
     """
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    members = work.save(members.join(mixed.where("n > 1").drop("n"), "bucket"), "mixed-buckets")
-    held = sets.join(members.select("node", "component").distinct(), "node")
-    each = held.select("node", "component", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    shared = each.join(common.select("shingle"), "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    sizes = work.save(held.select("node", F.size("shingles").alias("size")).join(shared, "node"), "shared-shingles")
-    members = members.join(sizes, "node")
-    outside = members.where("component <> main").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "shared")))
-    most = F.least("shared", "other_shared")
-    possible = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
-    apart = F.expr("component <> other_component AND (component = main OR other_node < node)")
-    same = F.col("o.bucket") == F.col("m.bucket")
-    return outside.alias("o").join(members.alias("m"), same & apart & possible).select(F.col("other_node").alias("other"), "node")
+    main = F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).alias("main")
+    members = work.save(members.select("node", "hub", "component").distinct(), "members")
+    mixed = members.groupBy("hub").agg(main, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    ends = members.join(mixed.select("hub", "main"), "hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), "component", "main")
+    kinds = "node long, hub long, component long, main long, size long, hub_size long, difference array<long>"
+    held = work.save(_with_both(ends, sets, "shingles", ("la", "lb")).mapInArrow(_differences, kinds), "differences")
+
+    each = held.select("node", "hub", "component", F.explode("difference").alias("shingle"))
+    common = each.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("shared")
+    shared = each.join(common.where("low < high").drop("low", "high"), ["hub", "shingle"]).groupBy("node", "hub").agg(ordered)
+
+    # Sizes are scaled so that all stays whole: a difference of (100 - percent) / (100 + percent) of both sizes is allowed.
+    both, spare = 2 * (100 + percent), 100 - percent
+    excess = (100 + percent) * F.size("difference") - spare * F.col("size")
+    bounds = held.withColumn("excess", excess).drop("difference").join(shared, ["node", "hub"])
+    bounds = bounds.withColumn("reach", both * F.size("shared") - F.col("excess")).withColumn("level", F.expr(f"{both} * greatest(1, hub_size div {LEVELS})"))
+    bounds = work.save(bounds.withColumn("outside", F.expr("component <> main")), "bounds")
+    least = bounds.groupBy("hub").agg(F.min("excess").alias("least"), F.min(F.when(F.col("outside"), F.col("excess"))).alias("least_outside"))
+    # A similar partner is at most 100 / percent times as large, and its difference from the hub not much smaller.
+    low = F.greatest(F.when(F.col("outside"), F.col("least")).otherwise(F.col("least_outside")), F.expr(f"excess - {2 * spare} * (100 * size div {percent} + 1)"))
+    met = bounds.join(least, "hub").withColumn("low", low).where("low <= reach")
+    met = met.withColumn("partner", F.explode(F.expr("sequence(floor(low / level), floor(reach / level))")))
+    needed = F.expr(f"greatest(1, ceil((excess + greatest(partner * level, low)) / {both}))")
+    met = met.withColumn("begins", (F.size("shared") - needed + 1).cast("int")).where("begins > 0")
+    met = met.withColumn("own", F.expr("floor(excess / level)")).withColumn("shingle", F.explode(F.expr("slice(shared, 1, begins)")))
+    met = work.save(met.select("hub", "shingle", "own", "partner", "node", "component", "outside", "excess", "reach"), "meetings")
+
+    others = met.where("outside").select("hub", "shingle", F.col("own").alias("partner"), F.col("partner").alias("own"), *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "excess", "reach")))
+    apart = "component <> other_component AND (NOT outside OR other_node < node)"
+    pairs = others.join(met, ["hub", "shingle", "own", "partner"]).where(f"{apart} AND excess <= other_reach AND other_excess <= reach")
+    return pairs.select(F.col("other_node").alias("other"), "node")
 
 
 def near_duplicates(
@@ -187,8 +226,12 @@ def near_duplicates(
         "nodes",
     )
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    buckets = work.save(buckets.join(crowded.select("bucket"), "bucket"), "buckets")
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = work.save(buckets.join(crowded, "bucket"), "crowded-buckets")
+    # A text in the middle of a group shares buckets with more of it than one at its edge.
+    central = buckets.groupBy("node").agg(F.sum("members").alias("near"))
+    hubs = buckets.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("near", "node")).alias("hub"))
+    buckets = work.save(buckets.drop("members").join(hubs, "bucket"), "buckets")
     wanted = nodes.join(buckets.select("node").distinct(), "node").select("node", "row")
     sets = work.save(
         texts.join(wanted, "row").select("node", "text").mapInArrow(_sets_of(shingle_words), "node long, shingles array<long>")
@@ -202,11 +245,12 @@ def near_duplicates(
         members = buckets.withColumn("component", F.col("node"))
         if found is not None:
             members = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if turn < HUB_ROUNDS:
-            order = F.xxhash64("node", "bucket") if turn else F.col("node")
-            hubs = members.groupBy("bucket").agg(F.max_by(F.struct("node", "component"), order).alias("hub"))
-            pairs = members.join(hubs, "bucket").where("component <> hub.component")
-            pairs = pairs.select(F.col("hub.node").alias("other"), "node")
+        if turn == 0:
+            pairs = buckets.where("node <> hub").select(F.col("hub").alias("other"), "node")
+        elif turn < HUB_ROUNDS:
+            drawn = F.max_by(F.struct("node", "component"), F.xxhash64("node", "bucket", F.lit(turn))).alias("drawn")
+            pairs = members.join(members.groupBy("bucket").agg(drawn), "bucket").where("component <> drawn.component")
+            pairs = pairs.select(F.col("drawn.node").alias("other"), "node")
         else:
             pairs = _unsettled(members, sets, percent, work)
         pairs = pairs.select(F.least("other", "node").alias("a"), F.greatest("other", "node").alias("b")).distinct()
