@@ -1,5 +1,6 @@
 """Deduplication operators against plain versions that compare everything with everything."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -8,7 +9,7 @@ import pytest
 
 from quayside.llm.components import connected_components
 from quayside.llm.line_dedup import PART_WORDS, remove_repeated_lines
-from quayside.llm.near_duplicates import near_duplicates
+from quayside.llm.near_duplicates import _unsettled, near_duplicates
 from quayside.llm.repeated_passages import WINDOW, remove_repeated_passages
 from quayside.workspace import Workspace
 
@@ -48,6 +49,32 @@ def test_repeated_rows_and_null_ids_are_grouped(spark):
     assert found == sorted([(5, 4, 5, True), (5, 4, 5, True), (None, 4, 5, False), (None, 1, None, True), (7, 0, 7, True)], key=str)
 
 
+@pytest.mark.parametrize("percent", [75, 90])
+def test_last_comparison_misses_no_link_of_a_hub(spark, percent):
+    """Invented sets around a hub: many just below the threshold, some that share their edits, shorter and longer ones."""
+    rng = random.Random(percent)
+    hub = list(range(120))
+    sets = {0: set(hub)}
+    for node in range(1, 240):
+        family = random.Random(node % 12)
+        dropped = family.sample(hub, family.randint(10, 40)) + rng.sample(hub, rng.randint(0, 12))
+        added = [1000 * (node % 12 + 1) + i for i in range(family.randint(0, 40))] + rng.sample(range(10**6, 10**6 + 400), rng.randint(0, 14))
+        sets[node] = set(hub).difference(dropped).union(added)
+
+    def linked(a, b):
+        return 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+
+    component = {n: 0 if linked(0, n) else n for n in sets}
+    members = spark.createDataFrame([(n, 0, c) for n, c in component.items()], "node long, hub long, component long")
+    held = spark.createDataFrame([(n, sorted(x)) for n, x in sets.items()], "node long, shingles array<long>")
+    found = {tuple(sorted(r)) for r in _unsettled(members, held, percent, Workspace(spark, "test-unsettled")).collect()}
+    apart = [(a, b) for a, b in combinations(sets, 2) if component[a] != component[b]]
+    links = {(a, b) for a, b in apart if linked(a, b)}
+    assert len(links) > 20
+    assert links <= found
+    assert len(found) < len(apart) / 3
+
+
 def test_similarities_that_the_bands_would_miss_are_refused(no_docs):
     with pytest.raises(ValueError, match="at least 0.75"):
         near_duplicates(no_docs, similarity=0.5)
