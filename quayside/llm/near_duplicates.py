@@ -263,6 +263,7 @@ def near_duplicates(
         tested = likely if tested is None else tested.union(likely)
         links = new if links is None else links.union(new)
         found = connected_components(links, work)
+    work.discard("crowded-buckets", "buckets", "sets", "members", "differences", "bounds", "meetings", "pairs", "links")
 
     placed = nodes.join(found, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
