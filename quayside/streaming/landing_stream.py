@@ -19,6 +19,9 @@ from quayside.sources.landing import LANDING_FIELDS, typed_landing
 
 # Landing path of the watched root, as the listing names files under it.
 LANDING_ROOT = "/landing/premium"
+# Arrived bytes that one micro-batch takes.  Every batch starts all state tasks
+# and reports them to the driver, so it must carry enough data to be worth that.
+BATCH_BYTES = 1 << 30
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -33,21 +36,19 @@ def landing_file_stream(
     watched_root: str,
     listing: DataFrame,
     landing_root: str = LANDING_ROOT,
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed rows of newly arrived landing files, with each file's business date.
 
     ``watched_root`` is where files physically arrive; a file at
     ``<watched_root>/<rest>`` is the listing's ``<landing_root>/<rest>``.
     Rows of a file missing from the listing are kept with a NULL date.
+    A micro-batch takes files of about :data:`BATCH_BYTES` in all, or
+    ``max_files_per_trigger`` files if given.
     """
     root = _qualified(spark, watched_root)
-    raw = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(watched_root)
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    raw = spark.readStream.format("text").option("recursiveFileLookup", "true").option(*limit).load(watched_root)
     physical = F.col("_metadata.file_path")
     logical = F.concat(F.lit(landing_root.rstrip("/") + "/"), F.expr(f"substring(_metadata.file_path, {len(root) + 2})"))
     lines = raw.select(
@@ -65,7 +66,7 @@ def ingest_available(
     listing: DataFrame,
     out_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append every file not yet ingested to the Parquet dataset at ``out_path``, then stop."""
     q = (
@@ -85,7 +86,7 @@ def channel_totals_available(
     listing: DataFrame,
     out_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Update running per-channel line counts and amount totals with every new file.
 

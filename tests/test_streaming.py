@@ -43,6 +43,16 @@ def test_ingest_resumes_without_loss_or_duplicates(spark):
     assert sorted(r["biz_date"] for r in rows) == ["20240105"] * 3 + ["20240106"] * 2 + ["20240107"]
 
 
+def test_many_small_files_share_a_batch(spark):
+    ws = Workspace(spark, "t-stream-batches")
+    root, out, chk = ws.path("landing"), ws.path("totals"), ws.path("checkpoint")
+    # Landing files made up for the test.
+    stage(root, [("20240105", f"{i}.txt", [f"HQ0001|{i}|1.00|20240105090000|E1|P1|"]) for i in range(250)])
+    channel_totals_available(spark, root, listing(spark), out, chk)
+    assert [r["lines"] for r in spark.read.parquet(out).collect()] == [250]
+    assert len([name for name in os.listdir(os.path.join(chk, "commits")) if name.isdigit()]) == 1
+
+
 def test_running_totals_survive_restart(spark):
     ws = Workspace(spark, "t-stream-totals")
     root, out, chk = ws.path("landing"), ws.path("totals"), ws.path("chk")
