@@ -8,6 +8,9 @@ only when the source was created by the same run's :class:`Workspace`.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,22 +175,15 @@ def export_single_file(
 ) -> str:
     """Concatenate a text dataset's part files into one file under ``dst``.
 
-    Lines keep part-name order, then their order within each part.  Position
-    is captured at the scan (file path, split start, row id); the one task that
-    writes the file sorts on it, spilling to disk where needed, so the order
-    does not depend on where partitions were placed.  Returns the path of the
-    single file.
+    Lines keep part-name order, then their order within each part.  The one
+    task that writes the file reads the parts one after another, so it neither
+    sorts nor holds lines.  Returns the path of the single file.
     """
     if path_exists(spark, dst):
         raise DatasetError(f"destination already exists: {dst}")
-    lines = spark.read.text(src).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("fp"),
-        F.col("_metadata.file_block_start").alias("bs"),
-        F.monotonically_increasing_id().alias("rid"),
-    )
-    ordered = lines.repartition(1).sortWithinPartitions("fp", "bs", "rid").select("value")
-    ordered.write.mode("errorifexists").text(dst)
+    names = [re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in list_data_files(spark, src)]
+    parts = [spark.read.text(name).select("value") for name in names or [src]]
+    reduce(DataFrame.union, parts).coalesce(1).write.mode("errorifexists").text(dst)
     files = list_data_files(spark, dst)
     if len(files) != 1:
         raise DatasetError(f"expected exactly one output file, found {len(files)}")

@@ -76,6 +76,23 @@ def test_single_file_export_keeps_part_then_line_order(spark, sf_small):
     assert len(list_data_files(spark, os.path.dirname(single))) == 1
 
 
+def test_single_file_export_keeps_order_of_parts_of_any_size(spark, scratch):
+    expected = []
+    os.makedirs(f"{scratch}/parts")
+    for part, count in enumerate([3, 40_000, 0, 25_000, 1, 60_000]):
+        lines = [f"{part} {i}" for i in range(count)]
+        expected += lines
+        with open(f"{scratch}/parts/part-{part} [{count}].txt", "w", encoding="utf-8") as fh:
+            fh.writelines(f"{line}\n" for line in lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        single = export_single_file(spark, f"{scratch}/parts", f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with open(single.removeprefix("file:"), encoding="utf-8") as fh:
+        assert fh.read().splitlines() == expected
+
+
 def test_number_lines_across_splits(spark, scratch):
     path = f"{scratch}/big.txt"
     with open(path, "w", encoding="utf-8") as fh:

@@ -59,4 +59,5 @@ def test_single_file_is_sorted_by_the_task_that_writes_it(spark, tmp_path, monke
     with pytest.raises(Exception):
         export_single_file(spark, str(tmp_path / "parts"), str(tmp_path / "one"))
     p = plan(written[0]).split("\n\n")[0]
-    assert p.index("Sort") < p.index("Exchange")
+    assert p.index("Coalesce") < p.index("Union") < p.index("Scan text")
+    assert "Sort" not in p and "Exchange" not in p
