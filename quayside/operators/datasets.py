@@ -91,8 +91,8 @@ def merge_dataset(
 ) -> DataFrame:
     """Consolidate many small part files of ``src`` into ``files`` files at ``dst``.
 
-    The source is read by all executors and shuffled to one task per output
-    file.  It is deleted only when asked, only after the output is reconciled,
+    A single file is written by one task that reads the compact source files
+    itself; rows on their way to several files are shuffled.  The source is deleted only when asked, only after the output is reconciled,
     and only if this run created it.
     """
     if files < 1:
@@ -100,7 +100,8 @@ def merge_dataset(
     if path_exists(spark, dst):
         raise DatasetError(f"destination already exists: {dst}")
     df = _read(spark, src, fmt)
-    df.repartition(files).write.format(fmt).mode("errorifexists").save(dst)
+    dealt = df.coalesce(1) if files == 1 else df.repartition(files)
+    dealt.write.format(fmt).mode("errorifexists").save(dst)
     out = _read(spark, dst, fmt)
     written = list_data_files(spark, dst)
     if len(written) > files:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from quayside.operators.datasets import export_single_file
+from quayside.operators.datasets import export_single_file, merge_dataset
 from quayside.plans import landing_jobs as lj
 from quayside.plans import ledger_io as io
 from quayside.plans import ledger_reports as lr
@@ -61,3 +61,14 @@ def test_single_file_is_sorted_by_the_task_that_writes_it(spark, tmp_path, monke
     p = plan(written[0]).split("\n\n")[0]
     assert p.index("Coalesce") < p.index("Union") < p.index("Scan text")
     assert "Sort" not in p and "Exchange" not in p
+
+
+def test_merge_to_one_file_reads_the_source_without_a_shuffle(spark, tmp_path, monkeypatch):
+    spark.range(5).repartition(3).write.format("parquet").save(str(tmp_path / "small"))
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, path: written.append(self._df))
+    for files in (1, 2):
+        with pytest.raises(Exception):
+            merge_dataset(spark, str(tmp_path / "small"), str(tmp_path / "merged"), files=files)
+    one, two = (plan(df).split("\n\n")[0] for df in written)
+    assert "Coalesce" in one and "Exchange" not in one and "Exchange" in two
