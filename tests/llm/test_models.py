@@ -1,12 +1,14 @@
 """Fingerprints, quality labels and language model: invariants, plain counts and held-out accuracy."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quayside.llm import language_model
 from quayside.llm.language_model import count_contexts, score_documents
 from quayside.llm.order_minhash import _PLACES, PLACE_BITS, _element, _with_numbers, fingerprint_text, likeness, with_fingerprint
 from quayside.llm.quality import fit_field, keep_good, quality_report
@@ -127,5 +129,37 @@ def test_context_counts_keep_every_pair_of_words_apart(spark):
     assert count_contexts(made, Workspace(spark, "test-contexts")).count() == len(pairs)
 
 
+def test_language_model_in_many_chunks_has_the_counts_of_all(spark, monkeypatch):
+    rng = random.Random(12)
+    # Invented texts.
+    made = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(rng.randrange(90)))) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(2)
+    whole = {r["doc_id"]: r for r in score_documents(docs, F.col("doc_id") % 5 == 2).collect()}
+    for name, value in (("CHUNK_WORDS", 2000), ("GROUP_WORDS", 5000), ("COMMON_KEYS", 1000)):
+        monkeypatch.setattr(language_model, name, value)
+    found = score_documents(docs, F.col("doc_id") % 5 == 2).collect()
+    assert len(found) == len(whole) == 400
+    for r in found:
+        one = whole[r["doc_id"]]
+        assert tuple(r)[:5] == tuple(one)[:5] and math.isclose(r["base_score"], one["base_score"], rel_tol=1e-9)
+        assert math.isclose(r["score"], one["score"], rel_tol=0.05)
+
+
+def test_language_model_takes_few_bytes_for_each_word(spark, monkeypatch):
+    rng = random.Random(13)
+    # Invented texts in which hardly any pair of words occurs twice.
+    made = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000))) for i in range(200)]
+    sizes, save = {}, Workspace.save
+
+    def measured(work, df, name):
+        saved = save(work, df, name)
+        sizes[name] = sizes.get(name, 0) + sum(os.path.getsize(f.removeprefix("file:")) for f in saved.inputFiles())
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", measured)
+    assert score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.lit(False)).count() == 200
+    assert sum(sizes.values()) < 10 * 200_000
+
+
 def test_language_model_of_an_empty_table(no_docs):
     assert score_documents(no_docs, F.lit(False)).collect() == []

@@ -1,8 +1,10 @@
 """Copy, move, compaction and single-file export keep rows, order and sources."""
 
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators.datasets import (
     DatasetError,
@@ -19,6 +21,24 @@ def _lineitem(spark, sf_small):
     return spark.read.parquet(f"{sf_small}/lineitem.parquet")
 
 
+def test_saving_a_dataset_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for f in manager.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    cached = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count().cache()
+    saved = Workspace(spark, "t-save").save(spark.range(50_000).groupBy("id").count(), "counts")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert saved.count() == 50_000
+    again = Workspace(spark, "t-save").save(cached.repartition(3, "k"), "cached")
+    assert again.count() == cached.count() == 10
+
+
 def test_copy_refuses_existing_destination(spark, sf_small):
     ws = Workspace(spark, "t-copy")
     src = ws.path("src")
