@@ -4,8 +4,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quayside.llm import language_model
@@ -161,5 +163,20 @@ def test_language_model_takes_few_bytes_for_each_word(spark, monkeypatch):
     assert sum(sizes.values()) < 10 * 200_000
 
 
+def test_words_of_a_chunk_are_counted_in_little_memory():
+    said = np.arange(200_000, dtype=np.uint32) % 100_000
+    chunk = language_model.Chunk(
+        np.append(np.arange(99_999, dtype=np.uint64), language_model._END_HASH), (np.arange(100_000) % 32).astype(np.uint8), said, np.array([0]), np.ones(len(said), bool)
+    )
+    tracemalloc.start()
+    try:
+        sizes, codes, counts = language_model._word_counts(chunk)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.sum() == 3 * len(said) and sizes.sum() == len(codes)
+    assert peak < 120 * len(said)
+
+
 def test_language_model_of_an_empty_table(no_docs):
     assert score_documents(no_docs, F.lit(False)).collect() == []
