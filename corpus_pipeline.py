@@ -6,7 +6,7 @@ the next one works on; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.line_dedup import remove_repeated_lines
@@ -24,17 +24,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Id and text of ``docs``, and the whole row as ``document``, so that no column clashes with one that a stage adds."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    """Id and text of ``docs``, and the row without its text as ``document``, so that no column clashes with one that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(columns: list[str]) -> list[Column]:
+    """The ``columns`` that :func:`_packed` put together."""
+    return [F.col("text" if c == "text" else f"document.`{c}`").alias(c) for c in columns]
 
 
 def _cleaned(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the texts of ``changed``; those that lost their last word are left out."""
     changed = changed.where("n_removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    new = {"text": F.col("text")}
+    cleaned = changed.select(*_unpacked(docs.columns))
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return changed.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     rows = _packed(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     keyed = rows.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row").alias("key"))
     kept = near_duplicates(keyed, "key").where("kept").select("doc_id.row")
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*_unpacked(docs.columns))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -126,7 +126,9 @@ def pack(
     counts = pieces.groupBy("length", "part").count()
     places = _places(plan_bins({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}, capacity))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    ranked = pieces.join(counts.select("length", "part", before.alias("before")), ["length", "part"])
+    # Spark knows the size of a saved table, so it sends this small one to the pieces and does not shuffle their ids.
+    befores = work.save(counts.select("length", "part", before.alias("before")), "befores")
+    ranked = pieces.join(befores, ["length", "part"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("place")).drop("before", "place", "part")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

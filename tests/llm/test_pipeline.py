@@ -24,3 +24,8 @@ def test_near_dedup_keeps_different_texts_without_an_id_or_under_one(spark):
     first = [r for r in kept if r in ((None, text), (None, near))]
     assert len(first) == 1
     assert sorted((r for r in kept if r not in first), key=str) == sorted(rows[4:], key=str)
+
+
+def test_stages_carry_each_text_once(spark):
+    made = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
+    assert corpus_pipeline._packed(made).schema["document"].dataType.names == ["doc_id", "lang"]

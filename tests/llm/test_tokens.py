@@ -47,6 +47,18 @@ def test_packing_fills_bins_where_a_perfect_fit_exists():
     assert plan_bins({}, 10) == []
 
 
+def test_packing_does_not_shuffle_the_ids(spark):
+    # Invented texts, whose ids take more bytes than the table of their lengths.
+    made = spark.range(3000).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 10), i -> sha2(string(i * 7919 + id), 256)), ' ') AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200000")
+    try:
+        plan = pack(made, tokenizer_source("byte_bpe_50k.json"), with_ids=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pieces_decode_to_the_text(docs, rows, no_docs):
     vocabulary = Vocabulary(tokenizer_bytes("piece_bpe_32k.model"))
     found = {r["doc_id"]: r["text"] for r in decode_documents(encode_documents(docs, vocabulary), vocabulary).collect()}
