@@ -28,6 +28,10 @@ from quayside.llm.words import slices, utf8
 from quayside.workspace import Workspace
 
 _NORMAL, _BYTE = 1, 6
+# Bytes of the character that a byte begins.
+_WIDTHS = np.array([1 + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0) for b in range(256)])
+# Places of words that go through the trie together.
+_BLOCK = 1 << 17
 # A character without a piece scores this much less than the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose ids a task keeps.
@@ -83,7 +87,7 @@ def build_trie(keys: dict[bytes, int]) -> Trie:
         step[node] = base
         for c in below:
             used[base + c], parent[base + c], places[prefix + bytes([c])] = 1, node, base + c
-    return Trie(step, parent, piece)
+    return Trie(*(x.astype(np.int32) for x in (step, parent, piece)))
 
 
 class Vocabulary:
@@ -125,7 +129,7 @@ class Vocabulary:
         while at < len(order):
             longest = max(2 * len(words[order[at]]), 16)
             end = at
-            while end < len(order) and len(words[order[end]]) <= longest and (end - at) * longest < 1 << 20:
+            while end < len(order) and len(words[order[end]]) <= longest and (end - at) * longest < _BLOCK:
                 end += 1
             end = max(end, at + 1)
             for i, ids in zip(order[at:end], self._viterbi([words[i] for i in order[at:end]])):
@@ -136,48 +140,58 @@ class Vocabulary:
     def _viterbi(self, words: list[bytes]) -> Iterator[bytes]:
         sizes = np.array([len(w) for w in words])
         length, trie = int(sizes.max()), self.trie
-        text = np.zeros((len(words), length + 1), np.int64)
-        for i, word in enumerate(words):
-            text[i, : len(word)] = np.frombuffer(word, np.uint8)
-        best = np.full((len(words), length + 1), -np.inf)
-        best[:, 0] = 0
-        came, via = np.zeros(best.shape, np.int64), np.full(best.shape, -1)
+        inside = np.arange(length + 1) < sizes[:, None]
+        # No word has a byte 255, so no piece goes on past a word's end.
+        text = np.full(inside.shape, 255, np.uint8)
+        text[inside] = np.frombuffer(b"".join(words), np.uint8)
+        # A row for each place, as all words are at the same one.
+        text = np.ascontiguousarray(text.T)
+        best = np.full(text.shape, -np.inf)
+        best[0] = 0
+        came, via = np.zeros(text.shape, np.int32), np.full(text.shape, -1, np.int32)
         for start in range(length):
-            rows = np.flatnonzero((sizes > start) & (best[:, start] > -np.inf))
+            rows = np.flatnonzero((best[start] > -np.inf) & (text[start] < 255))
             if not len(rows):
                 continue
-            lead = text[rows, start]
-            width = 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
-            alone, everyone, widths = np.zeros(len(words), dtype=bool), rows, width
-            node, at = np.zeros(len(rows), np.int64), start
+            width = _WIDTHS[text[start]]
+            alone = np.ones(len(words), dtype=bool)
+            alone[rows] = False
+            node, at = np.zeros(len(rows), np.int32), start
             while len(rows):
-                after = trie.step[node] + text[rows, at]
-                on = (trie.parent[after] == node) & (at < sizes[rows]) & (after > 0)
-                rows, node, width, at = rows[on], after[on], width[on], at + 1
+                after = trie.step[node] + text[at, rows]
+                on = np.flatnonzero(trie.parent[after] == node)
+                rows, node, at = rows[on], after[on], at + 1
                 found = trie.piece[node]
-                ends = found >= 0
-                alone[rows[ends & (width == at - start)]] = True
-                self._reach(best, came, via, rows[ends], at, start, self.scores[found[ends]], found[ends])
-            for size in np.unique(widths):
-                lost = everyone[(widths == size) & ~alone[everyone]]
-                self._reach(best, came, via, lost, start + size, start, np.full(len(lost), self.unknown), np.full(len(lost), -1))
-        for i, word in enumerate(words):
-            ids, at = [], len(word)
-            while at:
-                start = came[i, at]
-                ids.append([via[i, at]] if via[i, at] >= 0 else self.bytes[list(word[start:at])])
-                at = start
-            yield np.concatenate(ids[::-1] or [[]]).astype("<i4").tobytes()
+                ends = np.flatnonzero(found >= 0)
+                if not len(ends):
+                    continue
+                done, found = rows[ends], found[ends]
+                if at - start <= 4:
+                    alone[done[width[done] == at - start]] = True
+                self._reach(best, came, via, done, at, start, self.scores[found], found)
+            lost = np.flatnonzero(~alone)
+            for size in np.unique(width[lost]) if len(lost) else ():
+                self._reach(best, came, via, lost[width[lost] == size], start + size, start, self.unknown, -1)
+        # Each piece's id stands where the piece begins, those of bytes at each byte.
+        ids, rows, at = np.full((len(words), length), -1, np.int32), np.arange(len(words)), sizes
+        while len(rows):
+            start, piece = came[at, rows], via[at, rows]
+            ids[rows, start] = piece
+            for i in np.flatnonzero(piece < 0):
+                ids[rows[i], start[i] : at[i]] = self.bytes[text[start[i] : at[i], rows[i]]]
+            rows, at = rows[start > 0], start[start > 0]
+        used = ids >= 0
+        data, ends = ids[used].astype("<i4").tobytes(), (4 * np.cumsum(used.sum(axis=1))).tolist()
+        return (data[i:j] for i, j in zip([0, *ends], ends))
 
     @staticmethod
     def _reach(best, came, via, rows, at, start, scores, pieces) -> None:
         """Keep the better way to place ``at``; of equal ones the earlier start."""
-        if not len(rows):
-            return
-        total = best[rows, start] + scores
-        better = total > best[rows, at]
+        total = best[start, rows] + scores
+        better = np.flatnonzero(total > best[at, rows])
         rows = rows[better]
-        best[rows, at], came[rows, at], via[rows, at] = total[better], start, pieces[better]
+        best[at, rows], came[at, rows] = total[better], start
+        via[at, rows] = pieces if np.isscalar(pieces) else pieces[better]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts before it."""
@@ -246,10 +260,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "
             for first, last in slices(utf8(batch["text"])[1]):
                 part = batch.slice(first, last - first)
                 split = [pre_tokens(text or "") for text in part["text"].to_pylist()]
-                new = list({word for words in split for word in words} - known.keys())
+                found = set().union(*split)
+                new = list(found - known.keys())
                 if len(known) + len(new) > CACHED_WORDS:
                     known.clear()
-                    new = list({word for words in split for word in words})
+                    new = list(found)
                 known.update(zip(new, vocabulary.encode_words(_marked(new))))
                 ids = [b"".join(map(known.__getitem__, words)) for words in split]
                 bounds = np.cumsum([0, *map(len, ids)]) // 4

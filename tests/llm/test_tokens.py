@@ -1,7 +1,8 @@
 """Token operators against the tokenizers' own libraries, and exact round trips."""
 
+import sys
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -77,6 +78,19 @@ def test_viterbi_finds_the_best_score_of_all_splits():
         assert vocabulary.scores[ids].sum() == pytest.approx(best[-1])
 
 
+def test_words_are_encoded_together():
+    vocabulary = Vocabulary(tokenizer_bytes("piece_bpe_32k.model"))
+    # Invented words.
+    words = [f"▁word{i}".encode() for i in range(20_000)]
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        vocabulary.encode_words(words)
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] + calls["c_call"] < 8 * len(words)
+
+
 def test_common_words_that_are_pieces_stay_whole(spark):
     # Invented sentences; each of their words is a piece of the vocabulary.
     said = ["this morning the document was read", "the document of that morning", "read the document"]
