@@ -6,8 +6,10 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quayside.llm import language_model
@@ -178,5 +180,32 @@ def test_words_of_a_chunk_are_counted_in_little_memory():
     assert peak < 120 * len(said)
 
 
+def test_a_chunk_with_many_contexts_is_scored_in_little_memory():
+    lm, buckets, none = language_model, 8, np.zeros(0, np.int64)
+    words = np.append(np.arange(1999, dtype=np.uint64), lm._END_HASH)
+    said = np.random.default_rng(14).integers(0, 1999, 400_000).astype(np.uint32)
+    docs = pa.StructArray.from_arrays([pa.array([1]), pa.array([False]), pa.array([len(said)])], names=["doc_id", "held_out", "n_tokens"])
+    classes = np.arange(2000).astype(np.uint8) % 32
+    chunk = {"chunk": [0], "docs": pa.ListArray.from_arrays([0, 1], docs), "words": [lm._pack_sorted(words)], "classes": [lm._pack(classes)], "said": [lm._pack(said)]}
+    last = np.concatenate([[1999], said[:-1]])
+    before = np.concatenate([[1999], last[:-1]])
+    contexts = np.unique(lm.mix(words[last] * np.uint64(0xD1342543DE82EF95) + words[before]) >> np.uint64(16))
+    # No word or context has been counted.
+    keys = [len(words), *np.bincount((contexts >> np.uint64(45)).astype(np.int64), minlength=buckets)]
+    empty = lm._pack(np.zeros(0, np.uint8)), lm._pack(none)
+    rows = [(0 if i == 0 else buckets + i - 1, 0, lm._pack(np.zeros(n, np.uint8)), *empty) for i, n in enumerate(keys)]
+    answers = pa.table(dict(zip(("bucket", "chunk", "sizes", "codes", "counts"), map(list, zip(*rows)))))
+    nothing = np.zeros(0, np.uint64), lm.Counts(none, none, none, none)
+    score = lm._score(lm.ClassModel(np.ones(32)), buckets, SimpleNamespace(value=[nothing, nothing]), np.zeros(32), 1.0)
+    tracemalloc.start()
+    try:
+        (found,) = score(pa.table(chunk), answers).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["n_known"] == 0 and math.isclose(found["score"], len(said) * math.log10(1 / 32), rel_tol=1e-4)
+    assert peak < 95 * len(said)
+
+
 def test_language_model_of_an_empty_table(no_docs):
     assert score_documents(no_docs, F.lit(False)).collect() == []
