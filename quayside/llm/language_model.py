Language model scores chunks where learning left them

Symptom: op10_lm_scoring shuffled 5.8 times its input, and faster than the input grew: 450 MB for 0.10 GB of documents, 2933 MB for 0.51 GB.
Evidence: Learning and scoring each moved every chunk of texts and its counts over the network, and each of their eight jobs read all saved counts again.
Fix: Learning saves each chunk together with its counts, and scoring reads them from there without a shuffle. Chunks and counts are saved by part, so a job reads only its own part, which is deleted after it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1113 -> 1412 s, shuffle 3.27 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 3.61 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12292 -> 13020 s, shuffle 51.11 -> 29.83 GB, spill 0.00 -> 0.00 GB, read 213.87 -> 53.87 GB, longest task 30 -> 39 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 488 -> 461 s, shuffle 0.79 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 0.89 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from quayside.llm.words import mix, utf8, words
-from quayside.workspace import Workspace
+from quayside.workspace import Workspace, settings
 
 CLASSES = 32
 FEATURES = 3
@@ -54,9 +54,15 @@ COMMON_KEYS = 1 << 21
 RUNS = 8
 # Chunks meet their answers in so many parts at most, as the shuffle of a part is deleted before the next.
 PARTS = 4
+# Chunks are saved in so many folders, which make up 1 to PARTS equal parts.
+SLICES = 12
 # What is counted of a word: the classes after it, those one word later, and itself under its own class.
 _AFTER, _LATER, _ITSELF, _CODES = 0, CLASSES, 2 * CLASSES, 3 * CLASSES
 _COUNTS = "bucket long, chunk long, keys binary, sizes binary, codes binary, counts binary"
+_LEARNED = "answers array<struct<bucket: bigint, chunk: bigint, sizes: binary, codes: binary, counts: binary>>, learned array<double>, seen bigint"
+# A chunk with its answers has some megabytes, so tasks write and read them one by one.
+_WRITE_ONE = {"parquet.block.size": str(1 << 20), "parquet.page.size.row.check.min": "1"}
+_READ_ONE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
 
 
 def _class_of(last: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -193,7 +199,8 @@ def _chunks(texts: DataFrame, work: Workspace) -> DataFrame:
 
     docs = ArrayType(StructType([*others, StructField("n_tokens", LongType())]))
     schema = StructType([StructField("n_tokens", LongType()), StructField("docs", docs), *(StructField(c, BinaryType()) for c in ("words", "classes", "said"))])
-    return work.save(texts.mapInArrow(run, schema).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    chunks = texts.mapInArrow(run, schema).withColumn("chunk", F.monotonically_increasing_id())
+    return work.save_parts(chunks.withColumn("slice", F.pmod(F.xxhash64("chunk"), F.lit(SLICES))), "chunks", "slice")
 
 
 def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
@@ -245,7 +252,7 @@ def _requests(chunks: DataFrame, buckets: int) -> DataFrame:
                 sizes = np.bincount(events.context[known], minlength=len(events.contexts))
                 yield dealt(row["chunk"], buckets, events.contexts, events.contexts >> np.uint64(16), sizes, events.label[known], events.trained[known].astype(np.int64))
 
-    return chunks.drop("n_tokens").mapInArrow(run, _COUNTS)
+    return chunks.drop("n_tokens", "slice").mapInArrow(run, _COUNTS)
 
 
 def _merged(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -434,6 +441,11 @@ class Answered:
 
 
 def _learn(model: ClassModel, buckets: int, common: Broadcast):
+    """Gradient steps on a chunk.
+
+    Gives the chunk with its ``answers``, what was ``learned`` (weights and biases), and from how many words.
+    """
+
     def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         seen = 0
         found = Answered(chunks, answers, buckets, common.value, model)
@@ -444,7 +456,9 @@ def _learn(model: ClassModel, buckets: int, common: Broadcast):
                     model.learn(features[:, known], label[known], trained[known])
                     seen += int(trained.sum())
         learned = np.concatenate([model.weights, model.bias]).astype(np.float64) * seen
-        return pa.Table.from_arrays([pa.array(range(len(learned)), pa.int64()), pa.array(learned), pa.array([seen] * len(learned), pa.int64())], names=["i", "value", "seen"])
+        told = answers.to_struct_array().combine_chunks()
+        more = {"answers": pa.ListArray.from_arrays([0, len(told)], told), "learned": pa.array([learned]), "seen": pa.array([seen])}
+        return pa.table({c: chunks[c] for c in chunks.schema.names} | more)
 
     return run
 
@@ -468,6 +482,18 @@ def _score(model: ClassModel, buckets: int, common: Broadcast, sizes: np.ndarray
     return run
 
 
+def _with_answers(run):
+    """Run on each chunk and the ``answers`` that it has from :func:`_learn`."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                answers = pa.Table.from_struct_array(batch["answers"][i].values)
+                yield from run(pa.Table.from_batches([batch.slice(i, 1)]).drop(["answers"]), answers).to_batches()
+
+    return each
+
+
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of ``docs``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -484,11 +510,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     # Each word said is counted four times: after, later, itself and in its context.
     least = 4 * said // COMMON_KEYS + 1
     answers = _requests(chunks, buckets).groupBy("bucket").applyInArrow(_answers(least), f"{_COUNTS}, totals array<long>")
-    answers = work.save(answers, "answers")
-    common = answers.where("chunk IS NULL").drop("totals")
+    parts = min(PARTS, buckets)
+    part = F.when(F.col("chunk").isNotNull(), F.pmod(F.xxhash64("chunk"), F.lit(parts)))
+    answers = work.save_parts(answers.withColumn("part", part), "answers", "part")
+    common = answers.where("part IS NULL").drop("totals", "part")
     common = [_dictionary(common.where(which).toArrow()) for which in (F.col("bucket") < buckets, F.col("bucket") >= buckets)]
 
-    sums = answers.select(F.posexplode("totals").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n"))
+    sums = answers.where("part IS NULL").select(F.posexplode("totals").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n"))
     totals = np.zeros(2 * CLASSES)
     for r in sums.collect():
         totals[r["i"]] = r["n"]
@@ -499,25 +527,27 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     sizes = np.log10(usual + types + 1)
 
     common = docs.sparkSession.sparkContext.broadcast(common)
-    parts = min(PARTS, buckets)
-
-    def answered(run, schema: StructType | str, name: str) -> DataFrame:
-        """Run on every chunk with its answers, part by part."""
-        saved = []
-        for part in range(parts):
-            here = F.pmod(F.xxhash64("chunk"), F.lit(parts)) == part
-            asked, told = chunks.drop("n_tokens").where(here), answers.drop("keys", "totals").where("chunk IS NOT NULL").where(here)
-            saved.append(work.save(asked.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(run, schema), name))
-        return reduce(DataFrame.union, saved)
-
     model = ClassModel(usual)
-    steps = answered(_learn(model, buckets, common), "i long, value double, seen long", "steps")
-    steps = steps.groupBy("i").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"))
+    schema = StructType([*chunks.drop("n_tokens", "slice").schema, *StructType.fromDDL(_LEARNED)])
+    answered = []
+    for i in range(parts):
+        asked = chunks.where(F.col("slice") % parts == i).drop("n_tokens", "slice")
+        told = answers.where(F.col("part") == i).drop("keys", "totals", "part")
+        learned = asked.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(_learn(model, buckets, common), schema)
+        with settings(docs.sparkSession, _WRITE_ONE):
+            answered.append(work.save(learned, "answered"))
+        work.discard("answers", folder=f"part={i}")
+        for k in range(i, SLICES, parts):
+            work.discard("chunks", folder=f"slice={k}")
+    answered = reduce(DataFrame.union, answered)
+    steps = answered.select("seen", F.posexplode("learned").alias("i", "value")).groupBy("i").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"))
     learned = np.array([r["value"] / max(r["seen"], 1) for r in steps.orderBy("i").collect()], dtype=np.float32)
     if len(learned) and learned.any():
         model.weights, model.bias = learned[:FEATURES], learned[FEATURES:]
 
     schema = StructType([*chunks.schema["docs"].dataType.elementType]).add("n_known", "long").add("base_score", "double").add("score", "double")
-    scores = answered(_score(model, buckets, common, sizes, room), schema, "scores")
-    work.discard("chunks", "answers", "steps")
+    score = _with_answers(_score(model, buckets, common, sizes, room))
+    with settings(docs.sparkSession, _READ_ONE):
+        scores = work.save(answered.drop("learned", "seen").mapInArrow(score, schema), "scores")
+    work.discard("chunks", "answers", "answered")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

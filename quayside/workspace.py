@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give the session some settings for the time of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,21 +132,23 @@ class Workspace:
 
         The shuffle files of the write are deleted at once, as nothing reads them again.
         """
-        path, before = self.fresh(name), self.spark.conf.get(SHUFFLE_CLEANUP, None)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        path = self.fresh(name)
+        with settings(self.spark, {SHUFFLE_CLEANUP: "true"}):
             df.write.parquet(path)
-        finally:
-            if before is None:
-                self.spark.conf.unset(SHUFFLE_CLEANUP)
-            else:
-                self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def discard(self, *names: str) -> None:
-        """Delete what :meth:`save` wrote under ``names``, once nothing reads it any more."""
+    def save_parts(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """:meth:`save` with a folder for each of the few values of ``column``, which :meth:`discard` can delete on its own."""
+        path = self.fresh(name)
+        # With a writer for each folder, a task needn't sort its rows.
+        with settings(self.spark, {SHUFFLE_CLEANUP: "true", "spark.sql.maxConcurrentOutputFileWriters": "32"}):
+            df.write.partitionBy(column).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, *names: str, folder: str = "") -> None:
+        """Delete what :meth:`save` wrote under ``names``, or one ``folder`` of it, once nothing reads it any more."""
         for path in [p for p in self._owned if p.rsplit("/", 1)[-1].rsplit("-", 1)[0] in names]:
-            self.remove(path)
+            self.remove(f"{path}/{folder}".rstrip("/"))
 
     def view(self, name: str) -> str:
         """A session view name unique to this run."""

@@ -153,18 +153,39 @@ def test_language_model_takes_few_bytes_for_each_word(spark, monkeypatch):
     rng = random.Random(13)
     # Invented texts in which hardly any pair of words occurs twice.
     made = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(1000))) for i in range(200)]
-    sizes, save = {}, Workspace.save
+    sizes = {}
 
-    def measured(work, df, name):
-        saved = save(work, df, name)
-        sizes[name] = sizes.get(name, 0) + sum(os.path.getsize(f.removeprefix("file:")) for f in saved.inputFiles())
-        return saved
+    def measured(save):
+        def run(work, df, name, *column):
+            saved = save(work, df, name, *column)
+            sizes[name] = sizes.get(name, 0) + sum(os.path.getsize(f.removeprefix("file:")) for f in saved.inputFiles())
+            return saved
 
-    monkeypatch.setattr(Workspace, "save", measured)
+        return run
+
+    monkeypatch.setattr(Workspace, "save", measured(Workspace.save))
+    monkeypatch.setattr(Workspace, "save_parts", measured(Workspace.save_parts))
     assert score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.lit(False)).count() == 200
     assert sum(sizes.values()) < 10 * 200_000
 
 
+def test_chunks_move_to_their_answers_once(spark, monkeypatch):
+    # Invented texts.
+    made = [(i, " ".join(f"w{i * k % 701}" for k in range(300))) for i in range(60)]
+    for name, value in (("CHUNK_WORDS", 2000), ("GROUP_WORDS", 2000)):
+        monkeypatch.setattr(language_model, name, value)
+    plans, save = {}, Workspace.save
+
+    def noted(work, df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return save(work, df, name)
+
+    monkeypatch.setattr(Workspace, "save", noted)
+    assert score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.lit(False)).count() == 60
+    assert len(plans["answered"]) == language_model.PARTS
+    assert not any("Exchange" in plan for plan in plans["scores"])
+
+
 def test_words_of_a_chunk_are_counted_in_little_memory():
     said = np.arange(200_000, dtype=np.uint32) % 100_000
     chunk = language_model.Chunk(
