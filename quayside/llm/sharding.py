Shards are written without a shuffle of all texts

Symptom: op12_sharding shuffled more than it read: 569 MB for 0.51 GB of documents, 114 MB for 0.10 GB.
Evidence: 564 MB of the 569 MB were the texts, rebalanced on their shard just before the write, though 16 shards of nearly equal bytes need no balancing.
Fix: Each task writes its own file for each of up to 16 shards; with more shards the texts are still rebalanced. The row counts of the files are sent to tasks with one row for each writing task, not for each file.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 262 -> 266 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.83 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 102 -> 38 MB; at 6 GB of input CPU 664 -> 634 s, shuffle 6.90 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 18.25 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 136 -> 50 MB; with hot keys, at 0.6 GB of input CPU 196 -> 222 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sinks.files import write_dataset
-from quayside.workspace import Workspace
+from quayside.workspace import Workspace, settings
 
 SHARDS = 16
 # A group is planned on its own if it has more than 1 / ITEMS of all bytes.
 ITEMS = 16384
-# Up to so many files, their row counts are sent to every task, which spares moving the texts.
+# Up to so many names of files, the row counts behind them are sent to every task, which spares moving the texts.
 BROADCAST_FILES = 100_000
 
 
@@ -86,9 +86,15 @@ def with_shard(docs: DataFrame, text_column: str = "text", shards: int = SHARDS)
 
 
 def write_shards(docs: DataFrame, path: str, text_column: str = "text", shards: int = SHARDS) -> DataFrame:
-    """Write ``docs`` to one folder per shard and return :func:`read_shards` of them."""
+    """Write ``docs`` to one folder per shard and return :func:`read_shards` of them.
+
+    Each task writes a file for every shard, which spares a shuffle of all texts.
+    With more than ``SHARDS`` of them these files would be too small, so the texts are shuffled.
+    """
     sharded = with_shard(docs, text_column, shards)
-    write_dataset(sharded, path, "parquet", mode="error", partition_by=["shard"], balance=True)
+    # With a writer for each shard, a task needn't sort its texts.
+    with settings(docs.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(SHARDS)}):
+        write_dataset(sharded, path, "parquet", mode="error", partition_by=["shard"], balance=shards > SHARDS)
     return read_shards(docs.sparkSession, path, sharded.schema)
 
 
@@ -99,10 +105,13 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
     before it.  ``schema`` is needed only if there may be no file.
     """
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    rows = rows.select("document", "shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    rows = rows.select("document", "shard", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
     files = rows.groupBy("shard", "file").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("file")) - F.col("count")
-    files = Workspace(spark, "shard-files").save(files.select("file", before.alias("before")), "files")
+    # A task gives its files in all shards the same name, so there are far fewer names than files.
+    files = files.select("file", F.struct("shard", before.alias("rows")).alias("before"))
+    files = files.groupBy("file").agg(F.map_from_entries(F.collect_list("before")).alias("before"))
+    files = Workspace(spark, "shard-files").save(files, "files")
     if files.count() <= BROADCAST_FILES:
         files = F.broadcast(files)
-    return rows.join(files, "file").select("document", "shard", (F.col("before") + F.col("place")).alias("slot"))
+    return rows.join(files, "file").select("document", "shard", (F.col("before")[F.col("shard")] + F.col("place")).alias("slot"))

@@ -1,8 +1,9 @@
 """Sharding: equal texts stay together, bytes are balanced, places have no gaps."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 from quayside.llm.sharding import differencing, read_shards, write_shards
 
@@ -51,5 +52,25 @@ def test_a_text_with_a_third_of_all_bytes_leaves_the_other_shards_balanced(spark
     assert {tuple(r)[:2] for r in found.select("document.shard", "document.slot").collect()} == {(1, 2)}
 
 
+def test_each_task_writes_its_own_file_of_every_shard(spark, scratch):
+    # Invented texts; some are null or empty, and ids repeat.
+    made = [(i // 3, None if i % 50 == 0 else "" if i % 50 == 1 else f"text {i % 150}") for i in range(600)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(made, 4), "doc_id long, text string")
+    found = write_shards(docs, f"{scratch}/shards", shards=3).collect()
+    files = [list(Path(scratch, "shards", f"shard={k}").glob("part-*.parquet")) for k in range(3)]
+    assert [len(f) for f in files] == [4, 4, 4]
+    assert Counter(tuple(r["document"]) for r in found) == Counter(made)
+    for k in range(3):
+        assert sorted(r["slot"] for r in found if r["shard"] == k) == list(range(sum(r["shard"] == k for r in found)))
+    assert len({(r["document"]["text"] or "", r["shard"]) for r in found}) == len({text or "" for _, text in made})
+
+
+def test_many_shards_get_few_files(spark, scratch):
+    # Invented texts.
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(f"text {i}",) for i in range(800)], 4), "text string")
+    assert write_shards(docs, f"{scratch}/shards", shards=20).count() == 800
+    assert len(list(Path(scratch, "shards").glob("*/part-*.parquet"))) < 80
+
+
 def test_no_documents(no_docs, scratch):
     assert write_shards(no_docs, f"{scratch}/shards").collect() == []
