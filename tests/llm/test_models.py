@@ -170,8 +170,8 @@ def test_language_model_takes_few_bytes_for_each_word(spark, monkeypatch):
 
 
 def test_chunks_move_to_their_answers_once(spark, monkeypatch):
-    # Invented texts.
-    made = [(i, " ".join(f"w{i * k % 701}" for k in range(300))) for i in range(60)]
+    # Invented texts; some are null or empty, and ids repeat.
+    made = [(i // 2, None if i % 20 == 0 else "" if i % 20 == 1 else " ".join(f"w{i * k % 701}" for k in range(300))) for i in range(60)]
     for name, value in (("CHUNK_WORDS", 2000), ("GROUP_WORDS", 2000)):
         monkeypatch.setattr(language_model, name, value)
     plans, save = {}, Workspace.save
@@ -181,7 +181,8 @@ def test_chunks_move_to_their_answers_once(spark, monkeypatch):
         return save(work, df, name)
 
     monkeypatch.setattr(Workspace, "save", noted)
-    assert score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.lit(False)).count() == 60
+    found = score_documents(spark.createDataFrame(made, "doc_id long, text string"), F.lit(False)).collect()
+    assert Counter((r["doc_id"], r["n_tokens"], r["n_known"]) for r in found) == Counter((i, *[len((text or "").split()) + 1] * 2) for i, text in made)
     assert len(plans["answered"]) == language_model.PARTS
     assert not any("Exchange" in plan for plan in plans["scores"])
 
